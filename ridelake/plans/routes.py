@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import routes as rt
 from ridelake.operators import summary as sm
+from ridelake.plans.sqltext import dist_sql as _dist
+from ridelake.plans.workouts import TRAINING_INFO_SQL
 from ridelake.sources.tables import read_table, training, training_data
 
 
@@ -68,3 +70,85 @@ def waypoint_pass_times(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = training(spark, data_dir).select(F.col("id").alias("training_id"))
     pts = training_data(spark, data_dir).join(ids, "training_id", "left_semi")
     return rt.waypoint_pass_times(pts, read_table(spark, data_dir, "waypoints"))
+
+
+# ---------------------------------------------------------------------------
+# The same queries in plain SQL, with existential subqueries over the point
+# table in place of the per-workout flag aggregates.
+
+_SUMMARIES = TRAINING_INFO_SQL.replace("FROM s ORDER BY start_time, training_id", "FROM s")
+_VIEW_COLS = "duration_s, distance, pace_kmh, start_time, end_time, start_location, end_location, training_id"
+
+
+def _near(name: str, negate: bool = False) -> str:
+    lat, lon, radius = {
+        "mirabello": (rt.MIRABELLO[1], rt.MIRABELLO[2], rt.MIRABELLO[3]),
+        "tamoil": (rt.TAMOIL[1], rt.TAMOIL[2], rt.TAMOIL[3]),
+        "arcore": (rt.ARCORE_ROUNDABOUT[1], rt.ARCORE_ROUNDABOUT[2], rt.ARCORE_ROUNDABOUT[3]),
+        "monticello": (rt.MONTICELLO_FOUNTAIN[1], rt.MONTICELLO_FOUNTAIN[2], rt.MONTICELLO_FOUNTAIN[3]),
+    }[name]
+    cond = f"{_dist('td.lat', 'td.lon', repr(lat), repr(lon))} <= {radius!r}"
+    if negate:
+        cond = f"NOT ({cond})"
+    return f"training_id IN (SELECT td.training_id FROM training_data td WHERE {cond})"
+
+
+PARCO_MONZA_CLASSICO_SQL = f"""
+WITH ti AS ({_SUMMARIES})
+SELECT {_VIEW_COLS} FROM ti
+WHERE distance < 31 AND {_near('mirabello')} AND {_near('tamoil', negate=True)}"""
+
+PARCO_MONZA_AVOID_SQL = f"""
+WITH ti AS ({_SUMMARIES})
+SELECT {_VIEW_COLS} FROM ti
+WHERE distance < 31 AND {_near('mirabello')} AND NOT {_near('tamoil')}"""
+
+ARCORE_SQL = f"""
+WITH ti AS ({_SUMMARIES})
+SELECT {_VIEW_COLS} FROM ti
+WHERE distance < 42 AND end_location = 'Bicocca' AND {_near('tamoil')} AND {_near('arcore')}"""
+
+MONTICELLO_SQL = f"""
+WITH ti AS ({_SUMMARIES})
+SELECT {_VIEW_COLS} FROM ti
+WHERE distance < 61 AND end_location = 'Bicocca' AND {_near('tamoil')} AND {_near('arcore')}
+  AND {_near('monticello')}"""
+
+_WP_DIST = _dist("p.lat", "p.lon", "w.lat", "w.lon")
+
+MATCH_ROUTES_SQL = f"""
+WITH ti AS ({_SUMMARIES}),
+rules AS (SELECT DISTINCT route, lat, lon, radius_m, mode FROM waypoints),
+cand AS (
+  SELECT r.route, ti.* FROM ti JOIN routes r
+    ON ti.distance < r.max_km AND (r.end_location IS NULL OR r.end_location = ti.end_location))
+SELECT route, training_id, duration_s, distance, pace_kmh, start_time, end_time, start_location, end_location
+FROM cand c
+WHERE NOT EXISTS (
+  SELECT 1 FROM rules w WHERE w.route = c.route AND NOT (
+    CASE w.mode
+      WHEN 'pass' THEN EXISTS (SELECT 1 FROM training_data p WHERE p.training_id = c.training_id
+                                 AND {_WP_DIST} <= w.radius_m)
+      WHEN 'away' THEN EXISTS (SELECT 1 FROM training_data p WHERE p.training_id = c.training_id
+                                 AND {_WP_DIST} > w.radius_m)
+      WHEN 'avoid' THEN NOT EXISTS (SELECT 1 FROM training_data p WHERE p.training_id = c.training_id
+                                 AND {_WP_DIST} <= w.radius_m)
+      ELSE false END))"""
+
+ROUTE_OWNER_BESTS_SQL = f"""
+WITH m AS ({MATCH_ROUTES_SQL}),
+o AS (SELECT m.*, h.owner FROM m JOIN training h ON h.id = m.training_id),
+r AS (SELECT o.*, row_number() OVER (PARTITION BY route, owner
+        ORDER BY pace_kmh DESC NULLS LAST, start_time, training_id) AS rn FROM o)
+SELECT route, owner, count(*) AS n_workouts, max(pace_kmh) AS best_pace_kmh,
+  max(CASE WHEN rn = 1 AND pace_kmh IS NOT NULL THEN training_id END) AS best_training_id
+FROM r GROUP BY route, owner"""
+
+WAYPOINT_PASS_TIMES_SQL = f"""
+WITH w AS (SELECT DISTINCT name, lat, lon, radius_m FROM waypoints),
+p AS (SELECT DISTINCT training_id, track_no, segment_no, point_no, t, lat, lon FROM training_data
+      WHERE training_id IN (SELECT id FROM training))
+SELECT p.training_id, w.name, w.lat, w.lon, w.radius_m, min(p.t) AS first_t, max(p.t) AS last_t,
+  count(*) AS n_points
+FROM p JOIN w ON {_WP_DIST} <= w.radius_m
+GROUP BY p.training_id, w.name, w.lat, w.lon, w.radius_m"""
