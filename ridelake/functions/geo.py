@@ -29,8 +29,8 @@ WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 
 # Lower bounds of the metres per degree of latitude and of longitude at the
 # equator; used for conservative bounding boxes around a circle.
-_M_PER_DEG_LAT_MIN = WGS84_A * (1.0 - WGS84_E2) * math.pi / 180.0
-_M_PER_DEG_LON_EQ = WGS84_A * math.pi / 180.0
+M_PER_DEG_LAT_MIN = WGS84_A * (1.0 - WGS84_E2) * math.pi / 180.0
+M_PER_DEG_LON_EQ = WGS84_A * math.pi / 180.0
 
 # The six built-in place fences of the workout summaries, in priority order:
 # (name, latitude, longitude, radius in metres). The first fence that
@@ -76,7 +76,7 @@ def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
 
 def lat_reach_deg(radius_m: float) -> float:
     """Largest latitude difference, in degrees, of two points ``radius_m`` apart."""
-    return radius_m / _M_PER_DEG_LAT_MIN * 1.001 + 1e-9
+    return radius_m / M_PER_DEG_LAT_MIN * 1.001 + 1e-9
 
 
 def lon_reach_deg(lat: float, radius_m: float) -> float | None:
@@ -87,7 +87,7 @@ def lon_reach_deg(lat: float, radius_m: float) -> float | None:
     top = abs(lat) + lat_reach_deg(radius_m)
     if top >= 89.0:
         return None
-    return radius_m / (_M_PER_DEG_LON_EQ * math.cos(math.radians(top))) * 1.001 + 1e-9
+    return radius_m / (M_PER_DEG_LON_EQ * math.cos(math.radians(top))) * 1.001 + 1e-9
 
 
 def near_box(lat, lon, centre_lat: float, centre_lon: float, radius_m: float) -> Column:
