@@ -47,7 +47,8 @@ PRESETS = {
 
 MODES = ("pass", "away", "avoid")
 
-# Rule tables up to this many rows are broadcast to every task.
+# Rule tables up to this many rows are broadcast to every task; larger ones
+# are shuffled like any other join side.
 MAX_BROADCAST_RULES = 100_000
 
 
@@ -87,11 +88,15 @@ def preset_route(training: DataFrame, points: DataFrame, preset: str) -> DataFra
     return s.select(*ROUTE_VIEW_COLUMNS)
 
 
-def _checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows; at most {limit} are supported")
-    return F.broadcast(df)
+def _distance_bucket(km: Column) -> Column:
+    """0 below 1 km, then 1 + floor(log2(km)): a handful of buckets for any cap."""
+    return F.when(km < 1.0, F.lit(0)).otherwise(F.floor(F.log2(km)).cast("int") + 1)
+
+
+def _checked_small(df: DataFrame, limit: int) -> DataFrame:
+    """Broadcast a rule table when its row count is within ``limit``; a larger
+    one is left to a shuffled equi-join."""
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def match_routes(
@@ -111,7 +116,7 @@ def match_routes(
     """
     rules = waypoints.select("route", "lat", "lon", "radius_m", "mode").dropDuplicates()
     route_rules = _checked_small(
-        routes.select("route", "max_km", "end_location").dropDuplicates(["route"]), max_rules, "routes"
+        routes.select("route", "max_km", "end_location").dropDuplicates(["route"]), max_rules
     )
 
     # Rows inside each distinct circle, per workout, and rows per workout.
@@ -126,16 +131,20 @@ def match_routes(
     )
     totals = points.groupBy("training_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
-    # Workouts passing cap and end place, one row per candidate route.
-    cand = summaries.join(
-        route_rules,
-        (summaries["distance"] < route_rules["max_km"])
-        & (route_rules["end_location"].isNull() | (summaries["end_location"] == route_rules["end_location"])),
+    # Workouts passing cap and end place, one row per candidate route. The cap
+    # is a range condition; it becomes an equi-join on a log2 distance bucket
+    # (each route covers the few buckets below its cap), then the exact test.
+    cand = summaries.withColumn("__bucket", _distance_bucket(F.col("distance").cast("double"))).join(
+        route_rules.withColumn("__bucket", F.explode(F.sequence(F.lit(0), _distance_bucket(F.col("max_km"))))),
+        "__bucket",
         "inner",
-    ).drop("max_km", route_rules["end_location"])
+    ).where(
+        (F.col("distance") < F.col("max_km"))
+        & (route_rules["end_location"].isNull() | (summaries["end_location"] == route_rules["end_location"]))
+    ).drop("max_km", "__bucket", route_rules["end_location"])
 
     # Every waypoint rule of each candidate route, tested against the counts.
-    small_rules = _checked_small(rules, max_rules, "waypoints")
+    small_rules = _checked_small(rules, max_rules)
     tested = (
         cand.select("route", "training_id")
         .join(small_rules, "route", "left")
