@@ -209,3 +209,20 @@ def test_registered_ingest_on_tables(spark, sf001):
     assert len({(h.owner, h.filename) for h in headers}) == len(headers)
     mail_headers = M.mail_to_store(spark, sf001).collect()
     assert len(mail_headers) > 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (Fl.owner_filename_split, Fl.OWNER_FILENAME_SPLIT_SQL),
+        (Fl.skip_loaded, Fl.SKIP_LOADED_SQL),
+        (Fl.drop_folder_conflicts, Fl.DROP_FOLDER_CONFLICTS_SQL),
+    ],
+    ids=["owner_filename_split", "skip_loaded", "drop_folder_conflicts"],
+)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_name_queries_match_sql(spark, request, folder, job, sql):
+    from tests.oracle import assert_same_rows
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
