@@ -84,7 +84,8 @@ def _mime_walker():
                     cols["received_at"].append(times[i])
                     cols["part_no"].append(part_no)
                     cols["maintype"].append(part.get_content_maintype().lower())
-                    cols["disposition"].append(part.get_content_disposition())
+                    disposition = part.get_content_disposition()
+                    cols["disposition"].append(disposition if disposition in ("attachment", "inline") else None)
                     cols["filename"].append(filename_of(part))
                     cols["n_bytes"].append(None if multipart else len(payload))
                     cols["content"].append(payload)

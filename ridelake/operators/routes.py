@@ -52,13 +52,13 @@ MODES = ("pass", "away", "avoid")
 MAX_BROADCAST_RULES = 100_000
 
 
-def _flag_aggs(rules) -> tuple[list[Column], Column]:
+def _flag_aggs(rules, prefix: str = "__wp") -> tuple[list[Column], Column]:
     """Per-workout aggregates for fixed waypoint rules and the condition over them."""
     aggs: list[Column] = []
     cond = F.lit(True)
     for i, ((_, lat, lon, radius), mode) in enumerate(rules):
         inside = within(F.col("lat"), F.col("lon"), lat, lon, radius)
-        name = f"__wp{i}"
+        name = f"{prefix}{i}"
         if mode == "pass":
             aggs.append(F.bool_or(inside).alias(name))
             cond = cond & F.col(name)
@@ -88,6 +88,22 @@ def preset_route(training: DataFrame, points: DataFrame, preset: str) -> DataFra
     return s.select(*ROUTE_VIEW_COLUMNS)
 
 
+def preset_memberships(training: DataFrame, points: DataFrame) -> DataFrame:
+    """Every summary with one boolean column per built-in preset, all computed in
+    a single aggregation over the points."""
+    aggs: list[Column] = []
+    conds: dict[str, Column] = {}
+    for preset, (max_km, end_location, rules) in PRESETS.items():
+        preset_aggs, cond = _flag_aggs(rules, prefix=f"__{preset}_")
+        aggs.extend(preset_aggs)
+        cond = cond & (F.col("distance") < F.lit(max_km))
+        if end_location is not None:
+            cond = cond & (F.col("end_location") == F.lit(end_location))
+        conds[preset] = F.coalesce(cond, F.lit(False))
+    s = summarize(training, points, extra_aggs=aggs)
+    return s.select(*ROUTE_VIEW_COLUMNS, *[c.alias(p) for p, c in conds.items()])
+
+
 def _distance_bucket(km: Column) -> Column:
     """0 below 1 km, then 1 + floor(log2(km)): a handful of buckets for any cap."""
     return F.when(km < 1.0, F.lit(0)).otherwise(F.floor(F.log2(km)).cast("int") + 1)

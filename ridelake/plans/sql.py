@@ -24,7 +24,7 @@ PLACE_FUNCTION_SQL = (
     "RETURNS STRING RETURN " + fence_case_sql("lat", "lon")
 )
 
-VIEWS = ["training_info", "parco_monza_classico", "parco_monza_avoid", "arcore", "monticello"]
+VIEWS = ["training_info", "parco_monza_classico", "parco_monza_avoid", "arcore", "monticello", "workout_routes"]
 
 
 def register_sql_surface(spark: SparkSession, data_dir: str) -> list[str]:
@@ -37,19 +37,18 @@ def register_sql_surface(spark: SparkSession, data_dir: str) -> list[str]:
     sm.training_info(tr, pts).createOrReplaceTempView("training_info")
     for preset in rt.PRESETS:
         rt.preset_route(tr, pts, preset).createOrReplaceTempView(preset)
+    rt.preset_memberships(tr, pts).createOrReplaceTempView("workout_routes")
     return ["training", "training_data", *VIEWS]
 
 
 WORKOUT_ROUTES_SQL = """
-SELECT t.training_id, t.start_time, t.start_location, t.end_location, t.distance, t.pace_kmh,
-       t.training_id IN (SELECT training_id FROM parco_monza_classico) AS parco_monza_classico,
-       t.training_id IN (SELECT training_id FROM parco_monza_avoid) AS parco_monza_avoid,
-       t.training_id IN (SELECT training_id FROM arcore) AS arcore,
-       t.training_id IN (SELECT training_id FROM monticello) AS monticello
-FROM training_info t"""
+SELECT training_id, start_time, start_location, end_location, distance, pace_kmh,
+       parco_monza_classico, parco_monza_avoid, arcore, monticello
+FROM workout_routes"""
 
 
 def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the SQL surface and query it: each summary with its route memberships."""
+    """Register the SQL surface and query it: each summary with its preset route
+    memberships (all presets from one pass over the points)."""
     register_sql_surface(spark, data_dir)
     return spark.sql(WORKOUT_ROUTES_SQL)

@@ -41,3 +41,13 @@ def test_classifier_speed_bands(spark):
 def test_classifier_on_tables(spark, sf001):
     out = Cl.workout_type_classifier(spark, sf001).collect()
     assert len(out) > 0 and all(r.type in ("cycling", "running", "hiking") for r in out)
+
+
+def test_preset_memberships_match_presets(spark, sf001):
+    from ridelake.operators import routes as rt
+    from ridelake.sources.tables import training, training_data
+
+    m = rt.preset_memberships(training(spark, sf001), training_data(spark, sf001)).collect()
+    for preset in rt.PRESETS:
+        want = {r.training_id for r in getattr(R, preset)(spark, sf001).collect()}
+        assert {r.training_id for r in m if r[preset]} == want
