@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import routes as rt
 from ridelake.operators import summary as sm
+from ridelake.operators.skew import with_header_only
 from ridelake.plans.sqltext import dist_sql as _dist
 from ridelake.plans.workouts import TRAINING_INFO_SQL
 from ridelake.sources.tables import read_table, training, training_data
@@ -67,8 +68,7 @@ def route_owner_bests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waypoint_pass_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last pass of every workout (with a header) at every waypoint."""
-    ids = training(spark, data_dir).select(F.col("id").alias("training_id"))
-    pts = training_data(spark, data_dir).join(ids, "training_id", "left_semi")
+    pts = with_header_only(training_data(spark, data_dir), training(spark, data_dir))
     return rt.waypoint_pass_times(pts, read_table(spark, data_dir, "waypoints"))
 
 

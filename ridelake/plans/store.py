@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.skew import join_on_workout, with_header_only, without_header
 from ridelake.operators.steps import POINT_KEYS
 from ridelake.session import new_work_dir
 from ridelake.sources.tables import TRAINING, TRAINING_DATA, read_table, training, training_data
@@ -24,9 +25,8 @@ MAX_TYPE_CHARS = 255
 
 def orphans(points: DataFrame, headers: DataFrame) -> DataFrame:
     """Point sets whose workout id has no header."""
-    ids = headers.select(F.col("id").alias("training_id"))
     return (
-        points.join(ids, "training_id", "left_anti")
+        without_header(points, headers)
         .groupBy("training_id")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
@@ -99,7 +99,7 @@ def remove_workouts(
         deletes.select(F.col("training_id").alias("id")).distinct(), "id", "left_semi"
     )
     keep_headers = headers.join(removed, "id", "left_anti")
-    keep_points = points.join(removed.select(F.col("id").alias("training_id")), "training_id", "left_anti")
+    keep_points = join_on_workout(points, removed.select(F.col("id").alias("training_id")), "left_anti")
     return keep_headers, keep_points
 
 
@@ -119,8 +119,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def cleanup_points(headers: DataFrame, points: DataFrame) -> DataFrame:
     """Distinct points whose workout has a header."""
-    ids = headers.select(F.col("id").alias("training_id"))
-    return points.join(ids, "training_id", "left_semi").distinct()
+    return with_header_only(points, headers).distinct()
 
 
 def point_store_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,7 +139,7 @@ def point_store_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     written = spark.read.schema(TRAINING_DATA).parquet(f"{out}/training_data")
     ids = headers.select(F.col("id").alias("training_id"), F.lit(True).alias("has_header")).distinct()
-    totals = points.select("training_id").join(ids, "training_id", "left").agg(
+    totals = join_on_workout(points.select(*POINT_KEYS), ids, "left").agg(
         F.count(F.lit(1)).alias("input_rows"), F.count("has_header").alias("with_header")
     ).first()
     output_rows = written.count()
