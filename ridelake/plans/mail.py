@@ -17,6 +17,24 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mail_messages")
 
 
+def eml_folder(spark: SparkSession, folder: str, pattern: str = "*.eml") -> DataFrame:
+    """Messages exported as one RFC 822 file each, as ``(uid, received_at, raw)``.
+
+    ``uid`` is a 64-bit hash of the file path and ``received_at`` the file's
+    modification time. The binary file source skips empty files and names
+    starting with ``_`` or ``.``.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return files.select(
+        F.xxhash64("path").alias("uid"), F.col("modificationTime").alias("received_at"), F.col("content").alias("raw")
+    )
+
+
 def attachment_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every MIME part of every message with its type, disposition, name and size."""
     parts = ml.explode_parts(_messages(spark, data_dir))
@@ -48,11 +66,18 @@ def attachment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_attachments(messages: DataFrame, staged_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def stage_attachments(
+    messages: DataFrame, staged_keys: DataFrame | None = None, message_filter: F.Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(kept attachments, rejected messages) of a set of messages.
 
-    ``staged_keys`` (owner, filename) already staged earlier are not staged again.
+    ``staged_keys`` (owner, filename) already staged earlier are not staged
+    again. ``message_filter`` selects messages by ``uid``, ``received_at``,
+    ``from_header`` or ``sender`` (default: all messages).
     """
+    if message_filter is not None:
+        picked = ml.messages_with_sender(messages).where(message_filter).select("uid")
+        messages = messages.join(picked, "uid", "left_semi")
     cands = ml.candidate_attachments(messages)
     if staged_keys is not None:
         cands = cands.join(staged_keys, ["owner", "filename"], "left_anti")

@@ -226,3 +226,74 @@ def test_name_queries_match_sql(spark, request, folder, job, sql):
 
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_eml_folder_and_message_filter(spark, scratch):
+    import os
+
+    g1 = doc([FLAT])
+    msgs = [mime("Ann <ann@x.org>", [("workout-1.gpx", g1, "attachment")], 1),
+            mime("bob@x.org", [("workout-2.gpx", g1, "attachment")], 2)]
+    folder = os.path.join(scratch, "mail")
+    os.makedirs(folder)
+    for uid, _, raw in msgs:
+        with open(os.path.join(folder, f"m{uid}.eml"), "wb") as fh:
+            fh.write(raw)
+    df = M.eml_folder(spark, folder)
+    assert df.count() == 2
+    kept, _ = M.stage_attachments(df, message_filter=F.col("sender") == "bob@x.org")
+    assert [(r.owner, r.filename) for r in kept.collect()] == [("bob@x.org", "workout-2.gpx")]
+
+
+def test_gpx_round_trip_from_stored_points(spark, sf0001, scratch):
+    """Stored workouts rendered back to GPX load to the same points and statistics."""
+    from collections import defaultdict
+
+    from ridelake.operators import steps as st
+    from ridelake.sources.tables import read_table
+
+    heads = {r.id: r for r in read_table(spark, sf0001, "training").collect()}
+    pts = read_table(spark, sf0001, "training_data").dropDuplicates(st.POINT_KEYS)
+    by = defaultdict(list)
+    for r in pts.collect():
+        if r.training_id in heads:
+            by[r.training_id].append(r)
+    picked = sorted(by)[:6]
+    files = []
+    for tid in picked:
+        segs = defaultdict(list)
+        for r in sorted(by[tid], key=lambda r: (r.track_no, r.segment_no, r.point_no)):
+            segs[(r.track_no, r.segment_no)].append(r)
+        body = ""
+        for trk in sorted({k[0] for k in segs}):
+            body += "<trk>"
+            for key in sorted(k for k in segs if k[0] == trk):
+                body += "<trkseg>" + "".join(
+                    f'<trkpt lat="{p.lat!r}" lon="{p.lon!r}"><ele>{p.elevation!r}</ele>'
+                    f"<time>{p.t.strftime('%Y-%m-%dT%H:%M:%S.%f')[:-3]}Z</time>"
+                    + (f"<speed>{p.speed!r}</speed>" if p.speed is not None else "")
+                    + "</trkpt>"
+                    for p in segs[key]
+                ) + "</trkseg>"
+            body += "</trk>"
+        h = heads[tid]
+        text = f'<gpx version="1.1" creator="Cadenza"><metadata><desc>{h.description}</desc></metadata>{body}</gpx>'
+        files.append((f"in/{h.owner}_{h.filename}", dt.datetime(2027, 1, 1), text.encode()))
+    store = WorkoutStore(spark, scratch)
+    Fl.load_batch(store, Fl.file_candidates(files_df(spark, files)), 0)
+    loaded = {(r.owner, r.filename): r.id for r in store.added_headers().collect()}
+    assert len(loaded) == len(picked)
+    new_pts = defaultdict(list)
+    for r in store.added_points().collect():
+        new_pts[r.training_id].append(r)
+    want_stats = {r.training_id: r for r in st.moving_stats(pts.where(F.col("training_id").isin(picked))).collect()}
+    got_stats = {r.id: r for r in store.added_headers().collect()}
+    for tid in picked:
+        nid = loaded[(heads[tid].owner, heads[tid].filename)]
+        a = [(p.track_no, p.segment_no, p.t, p.lat, p.lon, p.elevation, p.speed)
+             for p in sorted(by[tid], key=lambda r: (r.track_no, r.segment_no, r.point_no))]
+        b = [(p.track_no, p.segment_no, p.t, p.lat, p.lon, p.elevation, p.speed)
+             for p in sorted(new_pts[nid], key=lambda r: (r.track_no, r.segment_no, r.point_no))]
+        assert a == b
+        for c in ("moving_time", "stopped_time", "moving_distance", "stopped_distance"):
+            assert got_stats[nid][c] == pytest.approx(want_stats[tid][c])
