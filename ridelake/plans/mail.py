@@ -124,3 +124,30 @@ def mail_to_store(spark: SparkSession, data_dir: str, store_root: str | None = N
     store = WorkoutStore(spark, root, base_dir=data_dir)
     load_batch(store, attachment_candidates(staged), 0)
     return store.added_headers()
+
+
+# ---------------------------------------------------------------------------
+# Plain-SQL statements of the header-based queries (RE2-style regular expressions).
+
+_FROM_SQL = r"""
+WITH m AS (SELECT uid, decode(raw) AS text FROM mail_messages),
+h AS (
+  SELECT uid, regexp_replace(coalesce(nullif(regexp_extract(text, '(?s)^(.*?)\r?\n\r?\n', 1), ''), text),
+                             '\r?\n[ \t]+', ' ', 'g') AS head
+  FROM m),
+f AS (
+  SELECT uid, CASE WHEN regexp_matches(head, '(?im)^From:')
+                   THEN regexp_extract(head, '(?im)^From:[ \t]*(.*?)[ \t\r]*$', 1) END AS from_header
+  FROM h),
+s AS (
+  SELECT uid, from_header,
+    CASE WHEN regexp_matches(from_header, '<[^<>]*>') THEN trim(regexp_extract(from_header, '<([^<>]*)>', 1))
+         ELSE trim(regexp_replace(from_header, '\([^()]*\)\s*$', '')) END AS addr
+  FROM f)"""
+
+SENDER_ADDRESS_SQL = _FROM_SQL + """
+SELECT uid, from_header, CASE WHEN contains(addr, '@') THEN addr END AS sender FROM s"""
+
+MAIL_REJECTS_SQL = _FROM_SQL + """
+SELECT uid, from_header, CASE WHEN from_header IS NULL THEN 'no_from' ELSE 'no_sender' END AS reason
+FROM s WHERE from_header IS NULL OR NOT contains(addr, '@')"""

@@ -297,3 +297,15 @@ def test_gpx_round_trip_from_stored_points(spark, sf0001, scratch):
         assert a == b
         for c in ("moving_time", "stopped_time", "moving_distance", "stopped_distance"):
             assert got_stats[nid][c] == pytest.approx(want_stats[tid][c])
+
+
+@pytest.mark.parametrize(
+    "job,sql", [(M.sender_address, M.SENDER_ADDRESS_SQL), (M.mail_rejects, M.MAIL_REJECTS_SQL)],
+    ids=["sender_address", "mail_rejects"],
+)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_header_queries_match_sql(spark, request, folder, job, sql):
+    from tests.oracle import assert_same_rows
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
