@@ -55,8 +55,37 @@ def _col(c) -> Column:
     return F.lit(c)
 
 
+def _sql_operand(x) -> str | None:
+    """SQL text of a column name (dots select struct fields) or a number; None otherwise."""
+    if isinstance(x, bool):
+        return None
+    if isinstance(x, (int, float)):
+        return f"CAST({float(x)!r} AS DOUBLE)"
+    if isinstance(x, str) and x and all(part.replace("_", "a").isalnum() for part in x.split(".")):
+        return ".".join(f"`{part}`" for part in x.split("."))
+    return None
+
+
+def _geodesic_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    phi = f"radians(({lat1} + {lat2}) / 2.0D)"
+    w = f"(1.0D - {WGS84_E2!r}D * sin({phi}) * sin({phi}))"
+    d = f"({lon2} - {lon1})"
+    dlon = f"(CASE WHEN {d} > 180.0D THEN {d} - 360.0D WHEN {d} < -180.0D THEN {d} + 360.0D ELSE {d} END)"
+    m = f"({WGS84_A * (1.0 - WGS84_E2)!r}D / pow({w}, 1.5D))"
+    n = f"({WGS84_A!r}D / sqrt({w}))"
+    return f"sqrt(pow({m} * radians({lat2} - {lat1}), 2) + pow({n} * cos({phi}) * radians({dlon}), 2))"
+
+
 def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
-    """Distance in metres between two WGS84 positions given in degrees."""
+    """Distance in metres between two WGS84 positions given in degrees.
+
+    Arguments are column names, numbers or Columns. With names and numbers the
+    expression is built from SQL text, which keeps plan construction cheap
+    when a query needs many distances.
+    """
+    ops = [_sql_operand(x) for x in (lat1, lon1, lat2, lon2)]
+    if all(o is not None for o in ops):
+        return F.expr(_geodesic_sql(*ops))
     lat1, lon1, lat2, lon2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
     phi = F.radians((lat1 + lat2) / 2.0)
     dlat = F.radians(lat2 - lat1)

@@ -57,7 +57,7 @@ def _flag_aggs(rules, prefix: str = "__wp") -> tuple[list[Column], Column]:
     aggs: list[Column] = []
     cond = F.lit(True)
     for i, ((_, lat, lon, radius), mode) in enumerate(rules):
-        inside = within(F.col("lat"), F.col("lon"), lat, lon, radius)
+        inside = within("lat", "lon", lat, lon, radius)
         name = f"{prefix}{i}"
         if mode == "pass":
             aggs.append(F.bool_or(inside).alias(name))

@@ -98,8 +98,8 @@ def summarize(
         "training_id",
         F.col("first.t").alias("start_time"),
         F.col("last.t").alias("end_time"),
-        fence_name(F.col("first.lat"), F.col("first.lon"), fences, legacy_axes).alias("start_location"),
-        fence_name(F.col("last.lat"), F.col("last.lon"), fences, legacy_axes).alias("end_location"),
+        fence_name("first.lat", "first.lon", fences, legacy_axes).alias("start_location"),
+        fence_name("last.lat", "last.lon", fences, legacy_axes).alias("end_location"),
         duration.alias("duration_s"),
         distance_km(F.col("moving_distance")).alias("distance"),
         pace_kmh(F.col("moving_distance"), duration).alias("pace_kmh"),

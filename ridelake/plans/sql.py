@@ -1,8 +1,8 @@
 """Plain-SQL access: the place-name function and the summary views.
 
-``register_sql_surface`` makes ``resolve_geo_location(lat, lon)`` a temporary
-SQL function (a SQL-bodied function, so it runs inside the JVM like any
-built-in expression) and registers ``training``, ``training_data``,
+``register_sql_surface`` makes ``geodesic_m(lat1, lon1, lat2, lon2)`` and
+``resolve_geo_location(lat, lon)`` temporary SQL functions (SQL-bodied, so
+they run inside the JVM like any built-in expression) and registers ``training``, ``training_data``,
 ``training_info`` and the four route presets as temporary views of the
 session. Analysts can then write, for example::
 
@@ -16,12 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import routes as rt
 from ridelake.operators import summary as sm
-from ridelake.plans.sqltext import fence_case_sql
+from ridelake.functions.geo import BUILTIN_FENCES
+from ridelake.plans.sqltext import dist_sql
 from ridelake.sources.tables import training, training_data
 
+DISTANCE_FUNCTION_SQL = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION geodesic_m(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE) "
+    "RETURNS DOUBLE RETURN " + dist_sql("lat1", "lon1", "lat2", "lon2")
+)
+
 PLACE_FUNCTION_SQL = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION resolve_geo_location(lat DOUBLE, lon DOUBLE) "
-    "RETURNS STRING RETURN " + fence_case_sql("lat", "lon")
+    "CREATE OR REPLACE TEMPORARY FUNCTION resolve_geo_location(lat DOUBLE, lon DOUBLE) RETURNS STRING RETURN CASE "
+    + " ".join(
+        f"WHEN geodesic_m(lat, lon, {flat!r}, {flon!r}) <= {radius!r} THEN '{name}'"
+        for name, flat, flon, radius in BUILTIN_FENCES
+    )
+    + " ELSE 'unknown' END"
 )
 
 VIEWS = ["training_info", "parco_monza_classico", "parco_monza_avoid", "arcore", "monticello", "workout_routes"]
@@ -33,6 +43,7 @@ def register_sql_surface(spark: SparkSession, data_dir: str) -> list[str]:
     pts = training_data(spark, data_dir)
     tr.createOrReplaceTempView("training")
     pts.createOrReplaceTempView("training_data")
+    spark.sql(DISTANCE_FUNCTION_SQL)
     spark.sql(PLACE_FUNCTION_SQL)
     sm.training_info(tr, pts).createOrReplaceTempView("training_info")
     for preset in rt.PRESETS:
