@@ -28,13 +28,16 @@ def join_on_workout(
     how: str = "inner",
     salts: int = DEFAULT_SALTS,
     salt_cols: Sequence[str] = ("track_no", "segment_no", "point_no"),
+    keys: Sequence[str] = ("training_id",),
 ) -> DataFrame:
-    """``points.join(per_workout, "training_id", how)`` with a salted key."""
+    """``points.join(per_workout, keys, how)`` with a salted key (``keys`` start
+    with ``training_id``; further key columns narrow the match)."""
+    keys = list(keys)
     if salts <= 1:
-        return points.join(per_workout, "training_id", how)
+        return points.join(per_workout, keys, how)
     p = points.withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(salts)).cast("int"))
     w = per_workout.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return p.join(w, ["training_id", _SALT], how).drop(_SALT)
+    return p.join(w, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_owner(points: DataFrame, headers: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:

@@ -176,9 +176,9 @@ def duplicate_groups(points: DataFrame) -> DataFrame:
     members = prints.join(cand_groups, ["n", "s1", "s2"], "inner").select("training_id", "rep", "n")
     # Exact check: every tuple of a member must also be a tuple of its group's
     # representative; with equal counts that makes the sets equal.
-    mt = tuples.join(members, "training_id", "inner")
+    mt = join_on_workout(tuples, members, "inner")
     reps = members.select(F.col("rep").alias("training_id")).distinct()
-    rt = tuples.join(reps, "training_id", "left_semi").withColumnRenamed("training_id", "rep")
+    rt = join_on_workout(tuples, reps, "left_semi").withColumnRenamed("training_id", "rep")
     matched = mt.join(rt, ["rep", *cols], "left_semi").groupBy("training_id", "rep", "n").agg(
         F.count(F.lit(1)).alias("m")
     )

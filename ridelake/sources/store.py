@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
+from ridelake.operators.skew import join_on_workout
 from ridelake.sources.tables import REJECTS, TRAINING, TRAINING_DATA, read_table
 
 _BATCH = "batch_id"
@@ -33,6 +33,8 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 class WorkoutStore:
+    """Batch-numbered header, point and reject tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -68,7 +70,9 @@ class WorkoutStore:
         if pts is None or hdr is None:
             return self.spark.createDataFrame([], TRAINING_DATA)
         visible = hdr.select(F.col("id").alias("training_id"), _BATCH)
-        return pts.join(visible, ["training_id", _BATCH], "left_semi").select(*TRAINING_DATA.fieldNames())
+        return join_on_workout(pts, visible, "left_semi", keys=("training_id", _BATCH)).select(
+            *TRAINING_DATA.fieldNames()
+        )
 
     def points(self) -> DataFrame:
         added = self.added_points()
