@@ -27,7 +27,7 @@ def step_rows(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFr
     segment's first point).
 
     Columns: the point keys, t, lat, lon, elevation, from_point_no, from_t,
-    dt_s, ground_m, climb_m, length_m, speed_kmh.
+    from_lat, from_lon, dt_s, ground_m, climb_m, length_m, speed_kmh.
     """
     pts = points.select(*POINT_KEYS, "t", "lat", "lon", "elevation")
     d = with_previous(
@@ -54,6 +54,8 @@ def step_rows(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFr
         "elevation",
         F.col("p_point_no").alias("from_point_no"),
         F.col("p_t").alias("from_t"),
+        F.col("p_lat").alias("from_lat"),
+        F.col("p_lon").alias("from_lon"),
         "dt_s",
         "ground_m",
         "climb_m",
@@ -139,7 +141,17 @@ def workout_ascent(points: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
 def stop_episodes(
     points: DataFrame, stopped_kmh: float = DEFAULT_STOPPED_KMH, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Maximal runs of consecutive stopped steps within each segment.
+    """Maximal runs of consecutive stopped steps within each segment (see ``stop_runs``)."""
+    return stop_runs(points, stopped_kmh, block_size).select(
+        *SEGMENT_KEYS, "from_point_no", "to_point_no", "start_t", "end_t", "seconds", "n_steps"
+    )
+
+
+def stop_runs(
+    points: DataFrame, stopped_kmh: float = DEFAULT_STOPPED_KMH, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Maximal runs of consecutive stopped steps within each segment, with the
+    position where each run starts (``start_lat``, ``start_lon``).
 
     Steps with ``dt_s <= 0`` are dropped first, so they neither start nor
     break a run. A run starts at a stopped step whose previous remaining step
@@ -151,7 +163,7 @@ def stop_episodes(
         .where(F.col("dt_s") > 0)
         .withColumnRenamed("point_no", "to_point_no")
         .withColumn("stopped", F.col("speed_kmh") <= F.lit(stopped_kmh))
-        .select(*SEGMENT_KEYS, "to_point_no", "from_point_no", "from_t", "t", "dt_s", "stopped")
+        .select(*SEGMENT_KEYS, "to_point_no", "from_point_no", "from_t", "from_lat", "from_lon", "t", "dt_s", "stopped")
     )
     steps = with_previous(
         steps, SEGMENT_KEYS, "to_point_no", ["stopped"], prefix="prev_", block_size=block_size, dedupe=False
@@ -173,8 +185,10 @@ def stop_episodes(
             F.max_by("t", F.col("to_point_no")).alias("end_t"),
             F.sum("dt_s").alias("seconds"),
             F.count(F.lit(1)).alias("n_steps"),
+            F.min_by("from_lat", F.col("to_point_no")).alias("start_lat"),
+            F.min_by("from_lon", F.col("to_point_no")).alias("start_lon"),
         )
-        .select(*SEGMENT_KEYS, "from_point_no", "to_point_no", "start_t", "end_t", "seconds", "n_steps")
+        .drop("episode")
     )
 
 

@@ -152,3 +152,41 @@ SELECT p.training_id, w.name, w.lat, w.lon, w.radius_m, min(p.t) AS first_t, max
   count(*) AS n_points
 FROM p JOIN w ON {_WP_DIST} <= w.radius_m
 GROUP BY p.training_id, w.name, w.lat, w.lon, w.radius_m"""
+
+
+def route_split_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split times of matched routes: for every (route, workout) match, its pass
+    waypoints in the order the workout first reached them, with the seconds
+    since the previous waypoint (the first one: since the workout's start)."""
+    matches = match_routes(spark, data_dir).select("route", "training_id", "start_time")
+    rules = (
+        read_table(spark, data_dir, "waypoints")
+        .where(F.col("mode") == "pass")
+        .select("route", "name", "lat", "lon", "radius_m")
+        .dropDuplicates()
+    )
+    passes = waypoint_pass_times(spark, data_dir).select("training_id", "name", "lat", "lon", "radius_m", "first_t")
+    j = matches.join(F.broadcast(rules), "route").join(passes, ["training_id", "name", "lat", "lon", "radius_m"])
+    w = Window.partitionBy("route", "training_id").orderBy("first_t", "name", "lat", "lon", "radius_m")
+    prev = F.coalesce(F.lag("first_t").over(w), F.col("start_time"))
+    return j.select(
+        "route",
+        "training_id",
+        F.row_number().over(w).alias("seq"),
+        "name",
+        "first_t",
+        ((F.unix_micros("first_t") - F.unix_micros(prev)) / 1e6).alias("split_s"),
+    )
+
+
+ROUTE_SPLIT_TIMES_SQL = f"""
+WITH m AS ({MATCH_ROUTES_SQL}),
+p AS ({WAYPOINT_PASS_TIMES_SQL}),
+r AS (SELECT DISTINCT route, name, lat, lon, radius_m FROM waypoints WHERE mode = 'pass'),
+j AS (SELECT m.route, m.training_id, m.start_time, r.name, r.lat, r.lon, r.radius_m, p.first_t
+      FROM m JOIN r ON r.route = m.route
+      JOIN p ON p.training_id = m.training_id AND p.name = r.name AND p.lat = r.lat AND p.lon = r.lon
+            AND p.radius_m = r.radius_m)
+SELECT route, training_id, row_number() OVER w AS seq, name, first_t,
+  (epoch_us(first_t) - epoch_us(coalesce(lag(first_t) OVER w, start_time))) / 1000000.0 AS split_s
+FROM j WINDOW w AS (PARTITION BY route, training_id ORDER BY first_t, name, lat, lon, radius_m)"""

@@ -87,3 +87,9 @@ def test_approx_pace_percentiles_ranks(spark, sf001):
             tol = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(paces) if x == v]
             assert ranks and any(abs(k - target) <= tol for k in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stop_places_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(P.stop_places(spark, data_dir), data_dir, P.STOP_PLACES_SQL)
