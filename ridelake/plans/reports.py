@@ -163,3 +163,41 @@ OWNER_ALIAS_REPORT_SQL = """
 WITH o AS (SELECT owner, lower(owner) AS canonical, count(*) AS n_workouts FROM training GROUP BY owner),
 g AS (SELECT canonical, count(*) AS n_variants FROM o GROUP BY canonical HAVING count(*) >= 2)
 SELECT o.owner, o.canonical, o.n_workouts, g.n_variants FROM o JOIN g USING (canonical)"""
+
+
+def iso_week(date_col: F.Column) -> F.Column:
+    """ISO 8601 week of a date as 'YYYY-Www' (the year is that of the week's Thursday)."""
+    thursday = F.date_add(date_col, 3 - F.pmod(F.dayofweek(date_col) + 5, 7))
+    return F.format_string("%04d-W%02d", F.year(thursday), F.weekofyear(date_col))
+
+
+def owner_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training load per owner and ISO week: workouts, moving time from the
+    headers, kilometres, climbing measured from the points and calories where
+    the calorie inputs allow them."""
+    s = _summaries_with_owner(spark, data_dir)
+    tr = training(spark, data_dir).select(F.col("id").alias("training_id"), "moving_time")
+    asc = st.workout_ascent(training_data(spark, data_dir)).select("training_id", "ascent_m")
+    cal = calories_from_store(spark, data_dir).select("training_id", "calories")
+    j = s.join(tr, "training_id", "inner").join(asc, "training_id", "left").join(cal, "training_id", "left")
+    return j.groupBy("owner", iso_week(utc_date("start_time")).alias("iso_week")).agg(
+        F.count(F.lit(1)).alias("n_workouts"),
+        F.sum("moving_time").alias("moving_time_s"),
+        F.sum("distance").cast("decimal(29,2)").alias("total_km"),
+        F.coalesce(F.sum("ascent_m"), F.lit(0.0)).alias("ascent_m"),
+        F.sum("calories").cast("long").alias("calories"),
+    )
+
+
+OWNER_WEEKLY_LOAD_SQL = f"""
+WITH ti AS ({_SUMMARIES_SQL}),
+a AS ({WORKOUT_ASCENT_SQL}),
+c AS ({CALORIES_FROM_STORE_SQL})
+SELECT h.owner, strftime(CAST(ti.start_time AT TIME ZONE 'UTC' AS DATE), '%G-W%V') AS iso_week,
+  count(*) AS n_workouts, sum(h.moving_time) AS moving_time_s,
+  CAST(sum(ti.distance) AS DECIMAL(29,2)) AS total_km, coalesce(sum(a.ascent_m), 0.0) AS ascent_m,
+  CAST(sum(c.calories) AS BIGINT) AS calories
+FROM ti JOIN training h ON h.id = ti.training_id
+LEFT JOIN a ON a.training_id = ti.training_id
+LEFT JOIN c ON c.training_id = ti.training_id
+GROUP BY 1, 2"""

@@ -93,3 +93,19 @@ def test_approx_pace_percentiles_ranks(spark, sf001):
 def test_stop_places_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(P.stop_places(spark, data_dir), data_dir, P.STOP_PLACES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_owner_weekly_load_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_same_rows(Rp.owner_weekly_load(spark, data_dir), data_dir, Rp.OWNER_WEEKLY_LOAD_SQL) > 0
+
+
+def test_iso_week_edges(spark):
+    import datetime as dt
+
+    days = [dt.date(2024, 12, 30), dt.date(2021, 1, 3), dt.date(2026, 12, 31), dt.date(2027, 1, 1), dt.date(2020, 12, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r.w for r in df.select(Rp.iso_week(F.col("d")).alias("w")).collect()]
+    want = [f"{d.isocalendar()[0]:04d}-W{d.isocalendar()[1]:02d}" for d in days]
+    assert got == want
