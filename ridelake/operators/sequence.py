@@ -30,18 +30,6 @@ def _block(order: str, block_size: int) -> Column:
     return F.floor(F.col(order) / F.lit(float(block_size))).cast("long")
 
 
-def drop_repeated(df: DataFrame, keys: Sequence[str], order: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Keep one row per (keys, order); meant for tables whose repeats are exact copies."""
-    part = [*keys, _BLK]
-    w = Window.partitionBy(*part).orderBy(order)
-    return (
-        df.withColumn(_BLK, _block(order, block_size))
-        .withColumn("__same", F.lag(order).over(w) == F.col(order))
-        .where(~F.coalesce(F.col("__same"), F.lit(False)))
-        .drop("__same", _BLK)
-    )
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -88,6 +76,33 @@ def with_previous(
     return out
 
 
+def _running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    how: str,
+    block_size: int,
+) -> DataFrame:
+    keys = list(keys)
+    part = [*keys, _BLK]
+    agg = {"max": F.max, "sum": F.sum}[how]
+    blocked = df.withColumn(_BLK, _block(order, block_size))
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = blocked.withColumn("__in_blk", agg(value).over(w))
+
+    per_block = df.withColumn(_BLK, _block(order, block_size)).groupBy(*part).agg(agg(value).alias("__b"))
+    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_block.select(*part, agg("__b").over(wb).alias(_CARRY)).where(F.col(_CARRY).isNotNull())
+    joined = within.join(carries, part, "left")
+    if how == "max":
+        total = F.greatest(F.col("__in_blk"), F.col(_CARRY))
+    else:
+        total = F.coalesce(F.col("__in_blk"), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))
+    return joined.select(*df.columns, total.alias(out))
+
+
 def running_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -102,19 +117,17 @@ def running_max(
     Computed per block and completed with the running maximum of earlier blocks,
     so a huge group is still spread over many tasks.
     """
-    keys = list(keys)
-    part = [*keys, _BLK]
-    blocked = df.withColumn(_BLK, _block(order, block_size))
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = blocked.withColumn("__in_blk", F.max(value).over(w))
+    return _running(df, keys, order, value, out, "max", block_size)
 
-    block_max = blocked.groupBy(*part).agg(F.max(value).alias("__bmax"))
-    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carries = block_max.select(*part, F.max("__bmax").over(wb).alias(_CARRY)).where(
-        F.col(_CARRY).isNotNull()
-    )
-    joined = within.join(carries, part, "left")
-    return joined.select(
-        *df.columns,
-        F.greatest(F.col("__in_blk"), F.col(_CARRY)).alias(out),
-    )
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows up to and including the current
+    one in ``order`` within ``keys``; blocked like ``running_max``."""
+    return _running(df, keys, order, value, out, "sum", block_size)

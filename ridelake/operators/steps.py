@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import geodesic_m
 from ridelake.functions.timecols import seconds_between
-from ridelake.operators.sequence import DEFAULT_BLOCK_SIZE, running_max, with_previous
+from ridelake.operators.sequence import DEFAULT_BLOCK_SIZE, running_sum, with_previous
 
 SEGMENT_KEYS = ["training_id", "track_no", "segment_no"]
 POINT_KEYS = [*SEGMENT_KEYS, "point_no"]
@@ -154,9 +154,9 @@ def stop_runs(
     position where each run starts (``start_lat``, ``start_lon``).
 
     Steps with ``dt_s <= 0`` are dropped first, so they neither start nor
-    break a run. A run starts at a stopped step whose previous remaining step
-    is not stopped; every stopped step belongs to the latest start at or
-    before it (a blocked running maximum), and each run is then one group.
+    break a run. The running count of moving steps (a blocked running sum)
+    is the same for all stopped steps of one run and differs between runs, so
+    it names the run, and each run is then one group.
     """
     steps = (
         step_rows(points, block_size)
@@ -165,16 +165,8 @@ def stop_runs(
         .withColumn("stopped", F.col("speed_kmh") <= F.lit(stopped_kmh))
         .select(*SEGMENT_KEYS, "to_point_no", "from_point_no", "from_t", "from_lat", "from_lon", "t", "dt_s", "stopped")
     )
-    steps = with_previous(
-        steps, SEGMENT_KEYS, "to_point_no", ["stopped"], prefix="prev_", block_size=block_size, dedupe=False
-    )
-    steps = steps.withColumn(
-        "run_start",
-        F.when(
-            F.col("stopped") & ~F.coalesce(F.col("prev_stopped"), F.lit(False)), F.col("to_point_no")
-        ),
-    )
-    steps = running_max(steps, SEGMENT_KEYS, "to_point_no", "run_start", "episode", block_size=block_size)
+    steps = steps.withColumn("moving", F.when(F.col("stopped"), F.lit(0)).otherwise(F.lit(1)))
+    steps = running_sum(steps, SEGMENT_KEYS, "to_point_no", "moving", "episode", block_size=block_size)
     return (
         steps.where(F.col("stopped"))
         .groupBy(*SEGMENT_KEYS, "episode")
