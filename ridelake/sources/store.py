@@ -47,14 +47,81 @@ class WorkoutStore:
         except AnalysisException:
             return None
 
+    # -- compaction ---------------------------------------------------------
+
+    def compacted_upto(self) -> int | None:
+        """Last batch folded into a compacted version, or None."""
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/compacted_marks")
+        except AnalysisException:
+            return None
+        return marks.agg(F.max("upto")).first()[0]
+
+    def _compacted(self, upto: int, name: str, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/compacted/upto={upto}/{name}")
+
+    def _state(
+        self, upto: int | None = None, exclude_batch: int | None = None
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """(headers, visible points, rejects) added by the store's batches."""
+        done = self.compacted_upto()
+
+        def batches(name: str, schema) -> DataFrame | None:
+            df = self._read_batches(name, schema)
+            if df is None:
+                return None
+            if done is not None:
+                df = df.where(F.col(_BATCH) > done)
+            if upto is not None:
+                df = df.where(F.col(_BATCH) <= upto)
+            if exclude_batch is not None:
+                df = df.where(F.col(_BATCH) != exclude_batch)
+            return df
+
+        hdr = batches("training", TRAINING)
+        pts = batches("training_data", TRAINING_DATA)
+        rej = batches("rejects", REJECTS)
+        headers = (
+            hdr.select(*TRAINING.fieldNames()) if hdr is not None else self.spark.createDataFrame([], TRAINING)
+        )
+        if pts is None or hdr is None:
+            points = self.spark.createDataFrame([], TRAINING_DATA)
+        else:
+            visible = hdr.select(F.col("id").alias("training_id"), _BATCH)
+            points = join_on_workout(pts, visible, "left_semi", keys=("training_id", _BATCH)).select(
+                *TRAINING_DATA.fieldNames()
+            )
+        rejects = rej if rej is not None else self.spark.createDataFrame([], _with_batch(REJECTS))
+        if done is not None:
+            headers = self._compacted(done, "training", TRAINING).unionByName(headers)
+            points = self._compacted(done, "training_data", TRAINING_DATA).unionByName(points)
+            rejects = self._compacted(done, "rejects", _with_batch(REJECTS)).unionByName(rejects)
+        return headers, points, rejects
+
+    def compact(self, upto: int) -> None:
+        """Fold every batch up to ``upto`` into one compacted version, so readers
+        list one folder per table instead of one per batch. Idempotent; the
+        version becomes visible only when its mark is written."""
+        done = self.compacted_upto()
+        if done is not None and done >= upto:
+            return
+        headers, points, rejects = self._state(upto=upto)
+        base = f"{self.root}/compacted/upto={upto}"
+        keys = ["training_id", "track_no", "segment_no", "point_no"]
+        points.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
+            f"{base}/training_data"
+        )
+        rejects.write.mode("overwrite").parquet(f"{base}/rejects")
+        headers.write.mode("overwrite").parquet(f"{base}/training")
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(
+            f"{self.root}/compacted_marks/upto={upto}"
+        )
+
+    # -- readers -------------------------------------------------------------
+
     def added_headers(self, exclude_batch: int | None = None) -> DataFrame:
         """Headers written by the store's batches (optionally without one batch)."""
-        df = self._read_batches("training", TRAINING)
-        if df is None:
-            return self.spark.createDataFrame([], TRAINING)
-        if exclude_batch is not None:
-            df = df.where(F.col(_BATCH) != exclude_batch)
-        return df.select(*TRAINING.fieldNames())
+        return self._state(exclude_batch=exclude_batch)[0]
 
     def headers(self, exclude_batch: int | None = None) -> DataFrame:
         """All stored headers: the base table plus every written batch."""
@@ -65,14 +132,7 @@ class WorkoutStore:
 
     def added_points(self) -> DataFrame:
         """Points of the store's batches whose header was written by the same batch."""
-        pts = self._read_batches("training_data", TRAINING_DATA)
-        hdr = self._read_batches("training", TRAINING)
-        if pts is None or hdr is None:
-            return self.spark.createDataFrame([], TRAINING_DATA)
-        visible = hdr.select(F.col("id").alias("training_id"), _BATCH)
-        return join_on_workout(pts, visible, "left_semi", keys=("training_id", _BATCH)).select(
-            *TRAINING_DATA.fieldNames()
-        )
+        return self._state()[1]
 
     def points(self) -> DataFrame:
         added = self.added_points()
@@ -81,19 +141,15 @@ class WorkoutStore:
         return read_table(self.spark, self.base_dir, "training_data").unionByName(added)
 
     def rejects(self) -> DataFrame:
-        df = self._read_batches("rejects", REJECTS)
-        if df is None:
-            return self.spark.createDataFrame([], _with_batch(REJECTS))
-        return df
+        return self._state()[2]
 
     def tried_keys(self, exclude_batch: int | None = None) -> DataFrame:
         """(owner, filename) keys already stored or already tried and refused."""
-        keys = self.headers(exclude_batch).select("owner", "filename")
-        rej = self._read_batches("rejects", REJECTS)
-        if rej is not None:
-            if exclude_batch is not None:
-                rej = rej.where(F.col(_BATCH) != exclude_batch)
-            keys = keys.unionByName(rej.where(F.col("owner").isNotNull()).select("owner", "filename"))
+        headers, _, rejects = self._state(exclude_batch=exclude_batch)
+        keys = headers.select("owner", "filename")
+        if self.base_dir is not None:
+            keys = read_table(self.spark, self.base_dir, "training").select("owner", "filename").unionByName(keys)
+        keys = keys.unionByName(rejects.where(F.col("owner").isNotNull()).select("owner", "filename"))
         return keys.distinct()
 
     def write_batch(self, batch_id: int, headers: DataFrame, points: DataFrame, rejects: DataFrame) -> None:

@@ -134,6 +134,14 @@ def test_replay_and_rerun_add_nothing(spark, sample_files, scratch):
     Fl.load_batch(store, cands, 1)  # a later run over the same files
     assert sorted(tuple(r) for r in store.added_headers().collect()) == first_h
     assert store.added_points().count() == first_p
+    store.compact(1)
+    store.compact(1)  # idempotent
+    assert store.compacted_upto() == 1
+    assert sorted(tuple(r) for r in store.added_headers().collect()) == first_h
+    assert store.added_points().count() == first_p
+    Fl.load_batch(store, cands, 2)  # after compaction nothing is loaded again
+    assert sorted(tuple(r) for r in store.added_headers().collect()) == first_h
+    assert store.rejects().select("source", "reason").distinct().count() == 6
 
 
 def test_skip_stored_and_strict(spark, sample_files, scratch):
