@@ -109,3 +109,19 @@ def test_iso_week_edges(spark):
     got = [r.w for r in df.select(Rp.iso_week(F.col("d")).alias("w")).collect()]
     want = [f"{d.isocalendar()[0]:04d}-W{d.isocalendar()[1]:02d}" for d in days]
     assert got == want
+
+
+def test_point_store_cleanup_report(spark, odd, scratch):
+    import os
+
+    out = os.path.join(scratch, "cleanup")
+    written = S.point_store_cleanup(spark, odd, out_dir=out)
+    report = spark.read.json(os.path.join(out, "cleanup_report")).first()
+    _, rows = duck_rows(odd, """
+      SELECT (SELECT count(*) FROM training_data),
+             (SELECT count(*) FROM training_data WHERE training_id NOT IN (SELECT id FROM training)),
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM training_data WHERE training_id IN (SELECT id FROM training)))""")
+    total, orphan, kept = rows[0]
+    assert (report.input_rows, report.orphan_rows, report.output_rows) == (total, orphan, kept)
+    assert report.repeated_rows == total - orphan - kept
+    assert written.count() == kept
