@@ -317,3 +317,19 @@ def test_header_queries_match_sql(spark, request, folder, job, sql):
 
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_drop_folder_files_load(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "drop", "batch-1")
+    os.makedirs(folder)
+    for name, body in [("ann@x.org_workout-1.gpx", doc([FLAT])), ("ann@x.org_notes.txt", b"hello")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(body)
+    files = Fl.drop_folder_files(spark, os.path.join(scratch, "drop"))
+    assert files.count() == 2
+    store = WorkoutStore(spark, os.path.join(scratch, "store"))
+    Fl.load_batch(store, Fl.file_candidates(files), 0)
+    assert [(r.owner, r.filename) for r in store.added_headers().collect()] == [("ann@x.org", "workout-1.gpx")]
+    assert store.added_points().count() == len(FLAT)
