@@ -31,6 +31,8 @@ from ridelake.operators.steps import DEFAULT_STOPPED_KMH, moving_stats
 
 @dataclass
 class LoadResult:
+    """Headers, points and rejects of one load, plus the parsed files they share."""
+
     headers: DataFrame
     points: DataFrame
     rejects: DataFrame

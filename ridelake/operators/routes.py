@@ -17,8 +17,6 @@ is the same as "fewer rows inside than rows in total".
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,6 +226,3 @@ def preset_rule_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     w = spark.createDataFrame(wps, "route string, name string, lat double, lon double, radius_m double, mode string")
     return r, w
 
-
-def route_names(presets: Sequence[str] = tuple(PRESETS)) -> list[str]:
-    return list(presets)

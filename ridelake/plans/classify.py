@@ -47,6 +47,7 @@ def activity_features(points: DataFrame, stopped_kmh: float = DEFAULT_STOPPED_KM
 
 
 def classify(features: DataFrame) -> F.Column:
+    """Activity type from the speed features (null when the workout has no moving step)."""
     avg = F.col("avg_moving_kmh")
     p90 = F.col("p90_step_kmh")
     return (

@@ -144,8 +144,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored workout headers."""
     return read_table(spark, data_dir, "training")
 
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored track points."""
     return read_table(spark, data_dir, "training_data")
