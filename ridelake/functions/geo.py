@@ -119,6 +119,33 @@ def lon_reach_deg(lat: float, radius_m: float) -> float | None:
     return radius_m / (M_PER_DEG_LON_EQ * math.cos(math.radians(top))) * 1.001 + 1e-9
 
 
+#: Latitude from which a longitude no longer narrows a search: a whole row of grid cells there is one cell.
+POLAR_LAT = 89.0
+
+
+def lon_reach(lat: Column, dlat: Column, radius_m: Column) -> Column:
+    """Longitude difference, in degrees, that covers all points within ``radius_m`` outside the polar rows.
+
+    ``dlat`` is the reach in latitude. 0 when every row in reach is polar, 180 when the reach
+    takes in both a pole and rows that aren't polar.
+    """
+    top = F.abs(lat) + dlat
+    plain = radius_m / (F.lit(M_PER_DEG_LON_EQ) * F.cos(F.radians(F.least(top, F.lit(89.9))))) * 1.001 + F.lit(1e-9)
+    return (
+        F.when(F.abs(lat) - dlat >= POLAR_LAT, F.lit(0.0))
+        .when(top >= 89.9, F.lit(180.0))
+        .otherwise(F.least(plain, F.lit(180.0)))
+    )
+
+
+def lon_key(lat_cell: Column, lon_cell: Column, cells_per_degree: int) -> Column:
+    """The longitude part of a grid cell's key: the wrapped cell number, or 0 in a polar row."""
+    half = 180 * cells_per_degree
+    edge = F.lit(POLAR_LAT * cells_per_degree)
+    wrapped = F.pmod(lon_cell + F.lit(half), F.lit(2 * half)) - F.lit(half)
+    return F.when((lat_cell + 1 > edge) | (lat_cell < -edge), F.lit(0).cast("long")).otherwise(wrapped.cast("long"))
+
+
 def near_box(lat, lon, centre_lat: float, centre_lon: float, radius_m: float) -> Column:
     """Plain latitude/longitude bounds that contain every point within the radius.
 
