@@ -35,7 +35,7 @@ TRIGGERS = np.isin(np.arange(256), list(b"0123456789@"))
 WINDOW, STEP, REACH = 96, 48, 24
 #: Documents whose texts surround the spans the tagger is trained on, and windows made of them.
 SAMPLE_DOCS = 300
-SAMPLE_WINDOWS = 2_400
+SAMPLE_WINDOWS = 1_536
 
 
 def luhn(digits: str) -> bool:

@@ -120,7 +120,7 @@ def _loss_gradients(w: Weights, chars: np.ndarray, tags: np.ndarray) -> Weights:
     return grad
 
 
-def train(chars: np.ndarray, tags: np.ndarray, alphabet: int, kinds: int, rounds: int = 6, size: int = 24, letters: int = 16, batch: int = 64, rate: float = 0.01, seed: int = 5) -> Tagger:
+def train(chars: np.ndarray, tags: np.ndarray, alphabet: int, kinds: int, rounds: int = 6, size: int = 24, letters: int = 16, batch: int = 128, rate: float = 0.02, seed: int = 5) -> Tagger:
     """Fit by gradient steps on batches of windows (rows of character and tag numbers)."""
     r = np.random.default_rng(seed)
 
