@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,11 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem if stem.lower() not in taken else f"{stem}_{uuid.uuid4().hex[:8]}"
 
 
+def once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """The function, kept from being copied into a filter on its result, where it would run again."""
+    return udf.asNondeterministic()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, keep: Column | None = None) -> DataFrame:
     """At most ``rows`` labelled documents as (doc_id, text, label), chosen by a hash of the id.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import read, slices, written
+from ridelake.llm.common import once, read, slices, written
 from ridelake.llm.textblock import ALNUM, TextBlock, windows
 
 SEED_WORDS = 4
@@ -173,7 +173,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = L
     return (
         pairs.join(found.drop("seeds"), ["doc_id", "first"])
         .join(items.select("item_id", F.col("words").alias("wanted")), "item_id")
-        .withColumn("found", score("wanted", "words"))
+        .withColumn("found", once(score)("wanted", "words"))
         .where(F.col("found.score") >= least_score)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(F.col("found.score").alias("score"), (F.col("first") + F.col("found.end")).alias("end_word"))).alias("best"))

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import fold, read, unused_name
+from ridelake.llm.common import fold, once, read, unused_name
 
 #: Bytes of raw text in a language's dictionary, and of a text from which it takes them.
 DICTIONARY_BYTES = 1 << 16
@@ -110,7 +110,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
         )
 
     found = F.col(name)
-    return docs.withColumn(name, classify(F.col(text))).withColumns(
+    return docs.withColumn(name, once(classify)(F.col(text))).withColumns(
         {"lang_pred": found.lang, "score": found.score, "rejected": found.rejected}
     ).drop(name)
 
