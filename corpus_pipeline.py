@@ -40,10 +40,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives back its text."""
-    ranks = byte_bpe.default_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), same.alias("exact"))
+    coded = byte_bpe.encode_exactly(docs, byte_bpe.default_ranks())
+    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "exact")
 
 
 STAGES = [

@@ -219,6 +219,27 @@ def decode(ids: DataFrame, ranks_path: str, column: str = "ids") -> DataFrame:
     return ids.withColumn("decoded", to_bytes(F.col(column)))
 
 
+def encode_exactly(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids``, and ``exact``: whether decoding them gives the text back.
+
+    Both are made in one pass, so that a task holds one codec. A null text has no ids.
+    """
+    name = unused_name(docs, "_coded")
+
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def code(texts: pa.Array) -> pa.Array:
+        own, ids, exact = codec(ranks_path), [], []
+        for part in slices(texts, BATCH_BYTES):
+            given = [t or "" for t in part.to_pylist()]
+            made = [_numbers(x) for x in own.encode(given)]
+            exact += [t.encode() == raw for t, raw in zip(given, own.decode(made), strict=True)]
+            ids += made
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], names=["ids", "exact"])
+
+    coded = docs.withColumn(name, code(F.col(text)))
+    return coded.withColumns({"ids": F.col(name).ids, "exact": F.col(name).exact}).drop(name)
+
+
 def _numbers(joined: str) -> np.ndarray:
     return np.fromstring(joined, np.int32, sep=" ")
 
