@@ -101,7 +101,7 @@ def explode_parts(messages: DataFrame) -> DataFrame:
 
 def from_header(raw: Column) -> Column:
     """The raw value of the first From header (unfolded, trimmed); null when absent."""
-    text = F.decode(raw, "UTF-8")
+    text = raw.cast("string")
     head = F.regexp_extract(text, r"(?s)^(.*?)\r?\n\r?\n", 1)
     head = F.when(head == "", text).otherwise(head)
     unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
