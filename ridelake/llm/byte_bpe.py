@@ -64,8 +64,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes words and decodes ids by queries against one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: str = "250MB"):
+    def __init__(self, ranks: dict[bytes, int], memory: str = "250MB", room: float = 1.0):
         self.ranks = ranks
+        #: Share of the usual number of pieces and words that is remembered.
+        self.room = room
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
         #: A blank before a word is the only one that the pattern ties to what follows.
@@ -118,9 +120,9 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[str]:
         """The decimal ids of each text, joined by blanks."""
-        if len(self.pieces) > MOST_PIECES:
+        if len(self.pieces) > self.room * MOST_PIECES:
             self.pieces.clear()
-        if len(self.words) > MOST_WORDS:
+        if len(self.words) > self.room * MOST_WORDS:
             self.words.clear()
         cut, found, new = [], [], set()
         for text in texts:
@@ -154,7 +156,7 @@ class Codec:
 
         Sequences are cut before tokens that begin with a blank, and equal stretches decoded once.
         """
-        if len(self.decoded) > MOST_WORDS:
+        if len(self.decoded) > self.room * MOST_WORDS:
             self.decoded.clear()
         out: list[bytes | list[bytes]] = []
         new: set[bytes] = set()
@@ -183,14 +185,14 @@ class Codec:
             self.decoded[parts[at]] = raw
 
 
-_codecs: dict[str, Codec] = {}
+_codecs: dict[tuple[str, float], Codec] = {}
 
 
-def codec(path: str) -> Codec:
+def codec(path: str, room: float = 1.0) -> Codec:
     """This process's codec for a rank file; the words it remembers serve later tasks too."""
-    if path not in _codecs:
-        _codecs[path] = Codec(read_ranks(path))
-    return _codecs[path]
+    if (path, room) not in _codecs:
+        _codecs[path, room] = Codec(read_ranks(path), room=room)
+    return _codecs[path, room]
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -222,13 +224,14 @@ def decode(ids: DataFrame, ranks_path: str, column: str = "ids") -> DataFrame:
 def encode_exactly(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, and ``exact``: whether decoding them gives the text back.
 
-    Both are made in one pass, so that a task holds one codec. A null text has no ids.
+    Both are made in one pass, so that a task holds one codec; it
+    remembers fewer words, since the ids take room too. A null text has no ids.
     """
     name = unused_name(docs, "_coded")
 
     @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
     def code(texts: pa.Array) -> pa.Array:
-        own, ids, exact = codec(ranks_path), [], []
+        own, ids, exact = codec(ranks_path, room=0.4), [], []
         for part in slices(texts, BATCH_BYTES):
             given = [t or "" for t in part.to_pylist()]
             made = [_numbers(x) for x in own.encode(given)]
