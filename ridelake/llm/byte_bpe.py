@@ -31,8 +31,9 @@ MOST_WORDS = 400_000
 BATCH_BYTES = 4 << 20
 
 #: Pairs are (left id << 32 | right id); ``best`` is (rank << 32 | position) of the pair to merge.
+#: The key keeps the last state of each word only.
 ENCODE_SQL = """
-with recursive step(word, ids) as (
+with recursive step(word, ids) using key (word) as (
   select word, ids from words
   union all
   (with positions as (
@@ -43,7 +44,7 @@ with recursive step(word, ids) as (
    select word, ids[:(best & 4294967295) - 1] || [(best >> 32)::int] || ids[(best & 4294967295) + 2:]
    from step join best using (word))
 )
-select array_to_string(arg_min(ids, len(ids)), ' ') as ids from step group by word order by word
+select array_to_string(ids, ' ') as ids from step order by word
 """
 DECODE_SQL = """
 select text, unhex(string_agg(hex, '')) as raw
@@ -113,10 +114,20 @@ class Codec:
 
     def learn_words(self, words: list[str]) -> None:
         """Remember the ids of words that follow a blank, and of those with a blank put before them, which begin a text."""
-        split = {w: self.split.findall(w[1:] if w[:1] == " " else " " + w) for w in words}
-        self.learn_pieces(list(dict.fromkeys(p for ps in split.values() for p in ps if p not in self.pieces)))
-        for word, pieces in split.items():
-            self.words[word] = " ".join([self.pieces[p] for p in pieces])
+        whole, split = {}, {}
+        for word in words:
+            own = word[1:] if word[:1] == " " else " " + word
+            if word.isalpha():
+                whole[word] = own  # The pattern leaves a run of letters in one piece.
+            else:
+                split[word] = self.split.findall(own)
+        pieces = dict.fromkeys(whole.values())
+        pieces.update(dict.fromkeys(p for ps in split.values() for p in ps))
+        self.learn_pieces([p for p in pieces if p not in self.pieces])
+        for word, piece in whole.items():
+            self.words[word] = self.pieces[piece]
+        for word, ps in split.items():
+            self.words[word] = " ".join([self.pieces[p] for p in ps])
 
     def encode(self, texts: list[str]) -> list[str]:
         """The decimal ids of each text, joined by blanks."""
@@ -135,7 +146,7 @@ class Codec:
             cut.append(parts)
             found.append(ids)
         # A blank before another blank, or at the end, belongs to a run that only the whole text shows.
-        self.learn_words([w for w in new if w and (w[0] == " " or not self.blank.match(w))])
+        self.learn_words([w for w in new if w and (w[0] == " " or w[0].isalnum() or not self.blank.match(w))])
         return [
             " ".join(ids or self._late(text, parts)).strip()
             for text, parts, ids in zip(texts, cut, found, strict=True)
