@@ -29,8 +29,8 @@ PART_SCHEMA = T.StructType(
 )
 
 
-def _mime_walker():
-    """Build the per-partition MIME walk.
+def _mime_walker(keep: tuple[str, ...] = ()):
+    """Build the per-partition MIME walk; text columns in ``keep`` go with every part.
 
     The function is created here (not at module level) so that it travels to
     the Python workers by value and needs no import of this package there.
@@ -52,6 +52,12 @@ def _mime_walker():
         except Exception:
             return name
 
+    def attached_bytes(part, raw):
+        """The messages inside a ``message/*`` part, with the line ends of the mail they came in."""
+        line_end = "\r\n" if b"\r\n" in raw else "\n"
+        as_sent = part.policy.clone(mangle_from_=False, max_line_length=None, linesep=line_end)
+        return b"".join(inner.as_bytes(policy=as_sent) for inner in part.get_payload())
+
     def walk(batches: Iterator) -> Iterator:
         import email
         import email.policy
@@ -68,6 +74,7 @@ def _mime_walker():
                 ("filename", pa.string()),
                 ("n_bytes", pa.int64()),
                 ("content", pa.binary()),
+                *[(c, pa.string()) for c in keep],
             ]
         )
         for batch in batches:
@@ -75,11 +82,17 @@ def _mime_walker():
             uids = batch.column("uid").to_pylist()
             times = batch.column("received_at").to_pylist()
             raws = batch.column("raw").to_pylist()
+            kept = {c: batch.column(c).to_pylist() for c in keep}
             for i, raw in enumerate(raws):
                 msg = email.message_from_bytes(raw or b"", policy=email.policy.compat32)
                 for part_no, part in enumerate(msg.walk()):
-                    multipart = part.is_multipart()
-                    payload = None if multipart else (part.get_payload(decode=True) or b"")
+                    multipart = part.get_content_maintype().lower() == "multipart"
+                    if multipart:
+                        payload = None
+                    elif part.is_multipart():
+                        payload = attached_bytes(part, raw)
+                    else:
+                        payload = part.get_payload(decode=True) or b""
                     cols["uid"].append(uids[i])
                     cols["received_at"].append(times[i])
                     cols["part_no"].append(part_no)
@@ -89,14 +102,20 @@ def _mime_walker():
                     cols["filename"].append(filename_of(part))
                     cols["n_bytes"].append(None if multipart else len(payload))
                     cols["content"].append(payload)
+                    for c in keep:
+                        cols[c].append(kept[c][i])
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return walk
 
 
-def explode_parts(messages: DataFrame) -> DataFrame:
-    """One row per MIME part of every message (``uid``, ``received_at``, ``raw`` in)."""
-    return messages.select("uid", "received_at", "raw").mapInArrow(_mime_walker(), PART_SCHEMA)
+def explode_parts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per MIME part of every message (``uid``, ``received_at``, ``raw`` in).
+
+    ``keep`` names text columns of the messages that every part carries along.
+    """
+    schema = T.StructType([*PART_SCHEMA, *[T.StructField(c, T.StringType()) for c in keep]])
+    return messages.select("uid", "received_at", "raw", *keep).mapInArrow(_mime_walker(keep), schema)
 
 
 def from_header(raw: Column) -> Column:
@@ -109,12 +128,23 @@ def from_header(raw: Column) -> Column:
     return F.when(unfolded.rlike(r"(?im)^From:"), F.regexp_extract(unfolded, pattern, 1))
 
 
+def _comment(depth: int) -> str:
+    """Pattern of a comment in round brackets that holds others, ``depth`` deep at most."""
+    inner = r"[^()]"
+    for _ in range(depth):
+        inner = rf"(?:[^()]|\({inner}*\))"
+    return rf"\({inner}*\)"
+
+
 def sender(from_value: Column) -> Column:
     """Bare sender address: inside ``<...>`` if present, else the value without a
-    trailing ``(comment)`` and surrounding blanks; null unless it holds an '@'."""
-    bracket = F.regexp_extract(from_value, r"<([^<>]*)>", 1)
-    plain = F.trim(F.regexp_replace(from_value, r"\([^()]*\)\s*$", ""))
-    addr = F.when(from_value.rlike(r"<[^<>]*>"), F.trim(bracket)).otherwise(plain)
+    trailing ``(comment)`` and surrounding blanks; null unless it holds an '@'.
+
+    Brackets inside a quoted display name don't count."""
+    unquoted = F.regexp_replace(from_value, r'"(?:[^"\\]|\\.)*"(?!@)', "")
+    bracket = F.regexp_extract(unquoted, r"<([^<>]*)>", 1)
+    plain = F.trim(F.regexp_replace(from_value, _comment(4) + r"\s*$", ""))
+    addr = F.when(unquoted.rlike(r"<[^<>]*>"), F.trim(bracket)).otherwise(plain)
     return F.when(F.instr(addr, "@") > 0, addr)
 
 
@@ -134,13 +164,12 @@ def messages_with_sender(messages: DataFrame) -> DataFrame:
 def candidate_attachments(messages: DataFrame) -> DataFrame:
     """Attachment parts of messages with a sender: non-multipart, with a disposition
     and a file name. Columns: owner, filename, uid, part_no, received_at, content."""
-    m = messages_with_sender(messages).where(F.col("reason").isNull()).select("uid", "received_at", "raw", "sender")
-    parts = explode_parts(m.select("uid", "received_at", "raw"))
-    kept = parts.where(
-        (F.col("maintype") != "multipart") & F.col("disposition").isNotNull() & F.col("filename").isNotNull()
+    m = messages_with_sender(messages).where(F.col("reason").isNull()).withColumn("owner", F.col("sender"))
+    return (
+        explode_parts(m, keep=("owner",))
+        .where((F.col("maintype") != "multipart") & F.col("disposition").isNotNull() & (F.col("filename") != ""))
+        .select("owner", "filename", "uid", "part_no", "received_at", "content")
     )
-    owners = m.select("uid", F.col("sender").alias("owner"))
-    return kept.join(owners, "uid", "inner").select("owner", "filename", "uid", "part_no", "received_at", "content")
 
 
 def first_copies(cands: DataFrame) -> DataFrame:
