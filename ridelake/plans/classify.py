@@ -1,29 +1,27 @@
-"""Activity type of a workout from its speed and stop profile.
-
-The stored headers carry no labelled activity types (every header says
-``cycling``), so there is nothing to fit a model to. Types are assigned by
-speed bands on robust per-workout features computed with one pass of step
-aggregation: the average moving speed, the 90th-percentile step speed
-(approximate quantile sketch) and the share of stopped time. Typical moving
-speeds: hiking below 7 km/h, running 7 to 16 km/h, cycling above. When
-labelled workouts become available the same features can feed a Spark ML
-classifier instead of the bands.
+"""Activity type of a workout, learned from its speed and stop profile.
+
+The stored headers all say ``cycling``. Owners picked the activity of some workouts in the app;
+a multinomial logistic regression learns from those what the others are. Its inputs are per
+workout: the average moving speed, the 90th-percentile step speed (approximate quantile sketch)
+and the share of stopped time, all from one pass of step aggregation.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.steps import DEFAULT_STOPPED_KMH, step_rows
-from ridelake.sources.tables import training, training_data
+from ridelake.session import new_work_dir
+from ridelake.sources.tables import read_table, training, training_data
 
-# Upper moving-speed limits (km/h) of the slower activity types.
-HIKING_MAX_KMH = 7.0
-RUNNING_MAX_KMH = 16.0
-# A run rarely has step speeds far above its band; a ride with a slow average
-# (climbs, traffic) still shows fast steps.
-RUNNING_P90_MAX_KMH = 22.0
+ACTIVITIES = ["cycling", "hiking", "running"]
+#: Keeps the model finite where the activities are told apart without a fault.
+REGULARISATION = 0.01
 
 
 def activity_features(points: DataFrame, stopped_kmh: float = DEFAULT_STOPPED_KMH) -> DataFrame:
@@ -46,34 +44,67 @@ def activity_features(points: DataFrame, stopped_kmh: float = DEFAULT_STOPPED_KM
     )
 
 
-def classify(features: DataFrame) -> F.Column:
-    """Activity type from the speed features (null when the workout has no moving step)."""
-    avg = F.col("avg_moving_kmh")
-    p90 = F.col("p90_step_kmh")
-    return (
-        F.when(avg.isNull(), F.lit(None).cast("string"))
-        .when((avg < HIKING_MAX_KMH) & (p90 < RUNNING_MAX_KMH), F.lit("hiking"))
-        .when((avg < RUNNING_MAX_KMH) & (p90 < RUNNING_P90_MAX_KMH), F.lit("running"))
-        .otherwise(F.lit("cycling"))
+def clean_labels(labels: DataFrame) -> DataFrame:
+    """One known activity per workout; letter case and blanks don't matter, two different picks count for nothing."""
+    picked = labels.select("training_id", F.lower(F.trim("activity")).alias("activity"))
+    known = picked.where(F.col("activity").isin(ACTIVITIES)).groupBy("training_id")
+    return known.agg(F.min("activity").alias("activity"), F.max("activity").alias("other")).where("activity = other").drop("other")
+
+
+def _inputs(features: DataFrame) -> DataFrame:
+    """The workouts that moved, with the model's inputs; speeds count by their ratio."""
+    return features.where("avg_moving_kmh > 0 and p90_step_kmh > 0").select(
+        "training_id",
+        F.log("avg_moving_kmh").alias("log_avg"),
+        F.log("p90_step_kmh").alias("log_p90"),
+        F.coalesce("stopped_share", F.lit(0.0)).alias("stopped"),
+    )
+
+
+def fit_activities(features: DataFrame, labels: DataFrame) -> PipelineModel | None:
+    """Learn the activity from the features of labelled workouts; None if there are none."""
+    known = _inputs(features).join(clean_labels(labels), "training_id").withColumn(
+        "label", (F.array_position(F.array(*map(F.lit, ACTIVITIES)), F.col("activity")) - 1).cast("double")
+    )
+    if known.isEmpty():
+        return None
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=["log_avg", "log_p90", "stopped"], outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=REGULARISATION),
+    ]).fit(known)
+
+
+def predict_activities(features: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``training_id``, ``predicted_type`` and its ``probability``, for the workouts that moved."""
+    rows = _inputs(features)
+    if model is None:
+        return rows.where("false").select("training_id", F.lit("").alias("predicted_type"), F.lit(0.0).alias("probability"))
+    return model.transform(rows).select(
+        "training_id",
+        F.get(F.array(*map(F.lit, ACTIVITIES)), F.col("prediction").cast("int")).alias("predicted_type"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
     )
 
 
 def workout_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted activity type of every stored workout next to its stored type.
 
-    ``type`` is the header's type with the prediction filled in where the
-    points allow one; workouts without usable steps keep the stored type.
+    ``type`` is the prediction, or the stored type of a workout that never moved or when
+    nothing is labelled. Features are written once, since fitting reads them many times.
     """
+    points = training_data(spark, data_dir).unionByName(read_table(spark, data_dir, "activity_points"))
+    path = new_work_dir(spark, "activity-features")
+    computed = activity_features(points)
+    computed.write.parquet(path)
+    features = spark.read.schema(computed.schema).parquet(path)
+    model = fit_activities(features, read_table(spark, data_dir, "activity_labels"))
     headers = training(spark, data_dir).select(F.col("id").alias("training_id"), F.col("type").alias("stored_type"))
-    feats = activity_features(training_data(spark, data_dir))
-    j = headers.join(feats, "training_id", "left")
-    predicted = classify(j)
-    return j.select(
-        "training_id",
-        "stored_type",
-        predicted.alias("predicted_type"),
-        F.coalesce(predicted, F.col("stored_type")).alias("type"),
-        "avg_moving_kmh",
-        "p90_step_kmh",
-        "stopped_share",
+    return (
+        headers.join(features, "training_id", "left")
+        .join(predict_activities(features, model), "training_id", "left")
+        .select(
+            "training_id", "stored_type", "predicted_type",
+            F.coalesce("predicted_type", "stored_type").alias("type"),
+            "probability", "avg_moving_kmh", "p90_step_kmh", "stopped_share",
+        )
     )

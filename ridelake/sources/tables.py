@@ -104,6 +104,13 @@ WAYPOINTS = T.StructType(
     ]
 )
 
+ACTIVITY_LABELS = T.StructType(
+    [
+        T.StructField("training_id", T.StringType()),
+        T.StructField("activity", T.StringType()),
+    ]
+)
+
 REJECTS = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -123,6 +130,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "places": PLACES,
     "routes": ROUTES,
     "waypoints": WAYPOINTS,
+    "activity_points": TRAINING_DATA,
+    "activity_labels": ACTIVITY_LABELS,
 }
 
 
