@@ -166,7 +166,7 @@ def route_split_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates()
     )
     passes = waypoint_pass_times(spark, data_dir).select("training_id", "name", "lat", "lon", "radius_m", "first_t")
-    j = matches.join(F.broadcast(rules), "route").join(passes, ["training_id", "name", "lat", "lon", "radius_m"])
+    j = matches.join(rules, "route").join(passes, ["training_id", "name", "lat", "lon", "radius_m"])
     w = Window.partitionBy("route", "training_id").orderBy("first_t", "name", "lat", "lon", "radius_m")
     prev = F.coalesce(F.lag("first_t").over(w), F.col("start_time"))
     return j.select(
