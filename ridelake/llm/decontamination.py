@@ -1,8 +1,8 @@
 """Finds passages of benchmark items in training documents, also edited or paraphrased ones.
 
-Runs of four words that an item shares with the corpus are its seeds; those far more common
-than the item's others are left out. A document's passages around seeds are joined with the
-items that hold them, and a local alignment of words scores every such pair.
+Runs of four words of an item are its seeds, however common they are. Passages of documents
+around seeds are joined with the items that hold them, and a local alignment of words scores
+every such pair. Equal passages are aligned once, whatever the number of their documents.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from ridelake.llm.common import once, read, slices, written
 from ridelake.llm.textblock import ALNUM, TextBlock, windows
 
 SEED_WORDS = 4
-#: A seed may occur this many times as often as the middle one of its item.
-COMMON = 8
 #: Bits of the table that sifts runs of words; of one size whatever the number of items.
 TABLE_BITS = 24
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
@@ -50,6 +48,15 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def score_limit(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds, found without aligning.
+
+    An alignment covers one stretch of the passage, in which each word that the item lacks costs one.
+    """
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(passage, item), 1, -1))])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 def _slots(seeds: np.ndarray) -> np.ndarray:
     return (seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
@@ -88,23 +95,6 @@ def item_seeds(items: DataFrame) -> DataFrame:
     return kept.mapInArrow(cut, "item_id bigint, words binary, n_words int, seeds array<bigint>")
 
 
-def seed_counts(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """How often each run of words that passes the table occurs in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(table).astype(bool)
-        for batch in batches:
-            found = []
-            for texts in slices(batch.column("text")):
-                words, text_no, _ = word_block(texts)
-                seeds, _ = windows(words, text_no, SEED_WORDS)
-                found.append(seeds[bits[_slots(seeds)]])
-            seeds, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n, pa.int64())], names=["seed", "n"])
-
-    return docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-
-
 def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
     """Stretches of documents around seeds: ``doc_id``, ``first`` word, ``words``, ``seeds``.
 
@@ -150,31 +140,31 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = L
     items = written(item_seeds(items), "items")
     reach = items.agg(F.max("n_words")).first()[0] or 0
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-    counted = seeds.join(seed_counts(docs, sieve(seeds)), "seed")
-    middle = counted.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("middle"))
-    rare = written(counted.join(middle, "item_id").where(F.col("n") <= COMMON * F.col("middle")).select("item_id", "seed"), "seeds")
-
-    found = written(passages(docs, sieve(rare), reach), "passages")
-    pairs = (
-        found.select("doc_id", "first", F.explode("seeds").alias("seed")).join(rare, "seed")
-        .select("doc_id", "first", "item_id").distinct()
-    )
+    found = passages(docs, sieve(seeds), reach).withColumn("passage", F.unhex(F.md5("words")))
+    found = written(found, "passages")
+    # Equal words have equal seeds.
+    distinct = written(found.select("passage", "words", "seeds").dropDuplicates(["passage"]), "distinct-passages")
+    pairs = distinct.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item_id").distinct()
 
     @F.arrow_udf("struct<score:double,end:bigint>")
     def score(wanted: pa.Array, given: pa.Array) -> pa.Array:
         scores, ends = [], []
         for a, b in zip(wanted.to_pylist(), given.to_pylist(), strict=True):
-            item = np.frombuffer(a, np.uint64)
-            best, end = align(item, np.frombuffer(b, np.uint64))
+            item, passage = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            able = score_limit(item, passage) / max(1, len(item)) >= least_score
+            best, end = align(item, passage) if able else (0, 0)
             scores.append(best / max(1, len(item)))
             ends.append(end)
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(ends, pa.int64())], names=["score", "end"])
 
-    return (
-        pairs.join(found.drop("seeds"), ["doc_id", "first"])
+    scored = (
+        pairs.join(distinct.drop("seeds"), "passage")
         .join(items.select("item_id", F.col("words").alias("wanted")), "item_id")
-        .withColumn("found", once(score)("wanted", "words"))
+        .select("passage", "item_id", once(score)("wanted", "words").alias("found"))
         .where(F.col("found.score") >= least_score)
+    )
+    return (
+        found.select("doc_id", "first", "passage").join(scored, "passage")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct(F.col("found.score").alias("score"), (F.col("first") + F.col("found.end")).alias("end_word"))).alias("best"))
         .select("doc_id", "item_id", "best.score", "best.end_word")

@@ -161,6 +161,22 @@ def test_contamination_finds_edited_passages(spark, odd_docs, no_docs):
     assert decontamination.find_contamination(odd_docs, bench.limit(0)).count() == 0
 
 
+def test_contamination_finds_an_edited_passage_that_many_documents_share(spark):
+    item = prose(200, 40)
+    edited = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    texts = [item] + [f"{prose(300 + k, 50)} {edited} {prose(400 + k, 50)}" for k in range(20)] + [edited] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = decontamination.find_contamination(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(24))
+
+
+def test_no_alignment_exceeds_the_score_limit():
+    r = random.Random(3)
+    for _ in range(500):
+        item, passage = (np.array([r.randrange(9) for _ in range(r.randrange(15))], np.uint64) for _ in range(2))
+        assert decontamination.align(item, passage)[0] <= decontamination.score_limit(item, passage)
+
+
 def test_secrets_and_their_owners(spark, odd_docs, no_docs):
     """The credentials are made up for the test."""
     live, shared = "AKIA" + "Q7" * 10, "0123456789abcdef" * 2
