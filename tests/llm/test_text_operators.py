@@ -137,6 +137,17 @@ def test_near_duplicates_join_copies_and_leave_others(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_near_duplicates_are_found_among_texts_that_share_a_long_passage(spark):
+    """Each text is the same passage and 42 words of its own; its copy has 4 of these changed."""
+    shared, texts = prose(500, 158), []
+    for k in range(300):
+        own = [f"{w}{k}" for w in prose(600 + k, 42).split()]
+        copy = [f"new{k}" if n % 10 == 5 else w for n, w in enumerate(own)]
+        texts += [(k, f"{shared} {' '.join(own)}"), (1000 + k, f"{shared} {' '.join(copy)}")]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: k % 1000 for k, _ in texts}
+
+
 def test_banded_alignment_equals_the_full_table():
     r = random.Random(1)
     for _ in range(500):
