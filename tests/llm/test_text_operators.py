@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm import byte_bpe, decontamination, language, near_duplicates, personal_data, quality_model, quality_rules, secrets, token_files
@@ -148,6 +149,16 @@ def test_near_duplicates_are_found_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.class_id for r in got} == {k: k % 1000 for k, _ in texts}
 
 
+def test_sketches_reach_texts_with_four_fifths_of_their_words_in_common():
+    r, pairs = random.Random(4), []
+    for _ in range(200):
+        words = [f"w{r.randrange(5000)}" for _ in range(300)]
+        changed = set(r.sample(range(300), 60))
+        pairs.append((" ".join(words), " ".join("other" if k in changed else w for k, w in enumerate(words))))
+    left, right = (near_duplicates.sketch_block(pa.array(side))[0] for side in zip(*pairs, strict=True))
+    assert (left == right).any(axis=1).all()
+
+
 def test_banded_alignment_equals_the_full_table():
     r = random.Random(1)
     for _ in range(500):
