@@ -46,9 +46,11 @@ def validity(changes: DataFrame, until: Column) -> DataFrame:
     ``changes`` has ``key``, ``action`` (``block``, ``allow`` or ``remove``) and ``at``. Each change
     holds until the next one for its key, the last one up to ``until``. Of changes at the same
     time the one first by name counts. Rows with a null key, action or time are left out.
+    Letter case counts in the folders of a key, but not in its host.
     """
     known = changes.where(F.col("key").isNotNull() & F.col("action").isNotNull() & F.col("at").isNotNull())
-    known = known.groupBy(F.lower("key").alias("key"), "at").agg(F.min("action").alias("action"))
+    key = F.concat(F.lower(F.substring_index("key", "/", 1)), F.regexp_extract("key", "(?s)/.*", 0))
+    known = known.groupBy(key.alias("key"), "at").agg(F.min("action").alias("action"))
     following = F.lead("at").over(Window.partitionBy("key").orderBy("at"))
     rows = known.select("key", "action", F.col("at").alias("since"), F.coalesce(following, until).alias("till"))
     rows = rows.where(F.col("action").isin("block", "allow") & (F.col("since") < F.col("till")))

@@ -239,3 +239,10 @@ def test_url_lists_apply_at_the_time_of_the_fetch(spark):
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: False, 7: False, 8: False}
     assert filter_captures(captures.limit(0), listed).count() == 0
     assert filter_captures(captures, listed.limit(0)).where("blocked").count() == 0
+
+
+def test_url_lists_tell_folders_by_letter_case(spark):
+    """Hosts and list entries are made up for the test."""
+    listed = spark.sql("select 'Fine.example/Ads' key, 'block' action, timestamp('2023-01-01') at")
+    captures = spark.sql("select page_id, url, timestamp('2024-01-01') fetched_at from values (1, 'http://FINE.example/Ads/1'), (2, 'http://fine.example/ads/1') t(page_id, url)")
+    assert {r.page_id: r.blocked for r in filter_captures(captures, listed).collect()} == {1: True, 2: False}
