@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import new_work_dir
+
 # Rows per block. Groups smaller than this behave exactly like one window
 # partition; larger ones are spread over many tasks.
 DEFAULT_BLOCK_SIZE = 1 << 16
@@ -131,3 +133,25 @@ def running_sum(
     """Add ``out``: the sum of ``value`` over rows up to and including the current
     one in ``order`` within ``keys``; blocked like ``running_max``."""
     return _running(df, keys, order, value, out, "sum", block_size)
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (all by default) and ``name``: each row's number from 0 among
+    those of equal ``keys``, in the order of ``order``, nulls first.
+
+    Rows are sorted across tasks by keys and order, so a group of any size is spread, and
+    written in that order to the shared folder. Only the first place and the number of
+    rows of each task's part of a group are needed to number them from there. Rows equal
+    in ``keys`` and ``order`` are numbered in any order.
+    """
+    keys, kept = list(keys), list(df.columns if keep is None else keep)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "numbered")
+    placed = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed.select(*dict.fromkeys([*keys, *kept]), F.monotonically_increasing_id().alias("__at")).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("__part", F.shiftright("__at", 33))
+    parts = placed.groupBy(*keys, "__part").agg(F.min("__at").alias("__first"), F.count("*").alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("__from", F.coalesce(earlier, F.lit(0)) - F.col("__first")).alias("p")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"p.{k}")) for k in [*keys, "__part"]]
+    met = placed.alias("r").join(parts, same)
+    return met.select(*[F.col(f"r.{c}") for c in kept], (F.col("r.__at") + F.col("p.__from")).alias(name))
