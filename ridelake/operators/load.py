@@ -6,7 +6,8 @@ and ``arrival`` orders copies of the same workout (earliest wins). The rules:
 
 1. only base names ending ``.gpx`` count; a name without ``_workout-`` is
    rejected as ``bad_name``;
-2. files whose (owner, filename) is already stored are skipped unparsed;
+2. files whose (owner, filename) is already stored, or of which an earlier copy was
+   tried, are skipped unparsed;
 3. of the remaining copies of a key only the earliest is tried;
 4. it is rejected when unreadable, from another creator, without a
    description, or with a point lacking time or elevation or with a
@@ -31,11 +32,12 @@ from ridelake.operators.steps import DEFAULT_STOPPED_KMH, moving_stats
 
 @dataclass
 class LoadResult:
-    """Headers, points and rejects of one load, plus the parsed files they share."""
+    """Headers, points and rejects of one load, the copies it tried, and the parsed files they share."""
 
     headers: DataFrame
     points: DataFrame
     rejects: DataFrame
+    tried: DataFrame
     parsed: DataFrame
 
     def release(self) -> None:
@@ -50,24 +52,37 @@ def named(cands: DataFrame) -> DataFrame:
     )
 
 
+def not_before(cands: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The candidates of which no copy is stored, or only one that arrived later."""
+    same = (F.col("c.owner") == F.col("s.owner")) & (F.col("c.filename") == F.col("s.filename"))
+    if "arrival" in stored_keys.columns:
+        same = same & (F.col("s.arrival").isNull() | (F.col("s.arrival") <= F.col("c.arrival")))
+    return cands.alias("c").join(stored_keys.alias("s"), same, "left_anti")
+
+
 def load(
     cands: DataFrame,
     stored_keys: DataFrame,
     creator: str = gpx.DEFAULT_CREATOR,
     stopped_kmh: float = DEFAULT_STOPPED_KMH,
 ) -> LoadResult:
-    """Apply the load rules to candidate files against the stored (owner, filename) keys."""
+    """Apply the load rules to candidate files against what is stored.
+
+    ``stored_keys`` has ``owner``, ``filename`` and maybe ``arrival``: a candidate that arrived
+    earlier than a stored copy is tried all the same.
+    """
     c = named(cands).where(F.col("is_gpx"))
     bad_names = c.where(F.col("owner").isNull()).select(
         "source", F.lit(None).cast("string").alias("owner"), F.lit(None).cast("string").alias("filename"),
         F.lit("bad_name").alias("reason"),
     )
-    fresh = c.where(F.col("owner").isNotNull()).join(stored_keys, ["owner", "filename"], "left_anti")
-    # Earliest copy per key; a partial aggregation, so a key sent many times
-    # costs one row per task before the shuffle.
-    first = fresh.groupBy("owner", "filename").agg(
-        F.min_by(F.struct("source", "content"), F.col("arrival")).alias("f")
-    ).select("owner", "filename", F.col("f.source").alias("source"), F.col("f.content").alias("content"))
+    fresh = not_before(c.where(F.col("owner").isNotNull()), stored_keys)
+    # The earliest copy per key is chosen without its bytes, which only the chosen ones then bring along.
+    first = fresh.groupBy("owner", "filename").agg(F.min(F.struct("arrival", "source")).alias("f")).select(
+        "owner", "filename", "f.arrival", "f.source"
+    )
+    first = c.select("owner", "filename", "arrival", "source", "content").join(first, ["owner", "filename", "arrival", "source"], "left_semi")
+    first = first.dropDuplicates(["owner", "filename"])
     parsed = gpx.parse(first).withColumn(
         "reason", gpx.reject_reason(F.lit(True), F.col("parsed"), F.col("gpx"), creator)
     ).drop("content")
@@ -89,4 +104,6 @@ def load(
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("moving_time", "stopped_time", "moving_distance", "stopped_distance")],
         F.lit("{}").alias("data"),
     )
-    return LoadResult(headers=headers, points=points, rejects=rejects, parsed=parsed)
+    return LoadResult(
+        headers=headers, points=points, rejects=rejects, tried=parsed.select("owner", "filename", "arrival"), parsed=parsed
+    )

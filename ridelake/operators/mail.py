@@ -172,18 +172,25 @@ def candidate_attachments(messages: DataFrame) -> DataFrame:
     )
 
 
+def arrival() -> Column:
+    """Order in which copies of an attachment arrived: by time, message and place in the message."""
+    place = F.concat_ws(":", F.lpad(F.col("uid").cast("string"), 20, "0"), F.lpad(F.col("part_no").cast("string"), 10, "0"))
+    return F.struct(F.col("received_at").alias("at"), place.alias("place"))
+
+
 def first_copies(cands: DataFrame) -> DataFrame:
-    """First part per (owner, filename) by (received_at, uid, part_no), with its staged name."""
-    order = F.struct("received_at", "uid", "part_no")
-    first = cands.groupBy("owner", "filename").agg(
-        F.min_by(F.struct("uid", "part_no", "received_at", "content"), order).alias("f")
-    )
-    return first.select(
+    """First part per (owner, filename) by (received_at, uid, part_no), with its staged name.
+
+    It is chosen without the parts' bytes; only those of the chosen ones are then brought along.
+    """
+    order = ["received_at", "uid", "part_no"]
+    first = cands.groupBy("owner", "filename").agg(F.min(F.struct(*order)).alias("f")).select("owner", "filename", "f.*")
+    return cands.join(first, ["owner", "filename", *order], "left_semi").select(
         "owner",
         "filename",
         F.concat(F.col("owner"), F.lit("_"), F.col("filename")).alias("staged_name"),
-        F.col("f.uid").alias("uid"),
-        F.col("f.part_no").alias("part_no"),
-        F.col("f.received_at").alias("received_at"),
-        F.col("f.content").alias("content"),
+        "uid",
+        "part_no",
+        "received_at",
+        "content",
     )

@@ -8,10 +8,10 @@ end place and a set of waypoints, each with a mode:
 - ``avoid``: no recorded point lies within the radius.
 
 Only recorded points count (not the lines between them) and waypoint order is
-ignored. Instead of self-joining the point table once per waypoint, every
-waypoint test becomes a per-workout count of points inside the circle, so a
-route costs one grid join and one aggregation whatever its number of
-waypoints. Because repeated point rows are exact copies, "some point outside"
+ignored. Instead of self-joining the point table once per waypoint, the points
+inside each circle are counted per workout. These hits lead from a waypoint to the
+routes that pass it: a workout is looked at for a route only if it has hits at it, and
+matches when it has hit as many of the route's waypoints as the route passes. Because repeated point rows are exact copies, "some point outside"
 is the same as "fewer rows inside than rows in total".
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import within
 from ridelake.operators.spatial import points_in_circles
-from ridelake.operators.summary import ROUTE_VIEW_COLUMNS, summarize
+from ridelake.operators.summary import ROUTE_VIEW_COLUMNS, SUMMARY_COLUMNS, summarize
 
 # Waypoints of the built-in route presets: (name, latitude, longitude, radius in metres).
 MIRABELLO = ("Mirabello", 45.607115, 9.283687, 20.0)
@@ -45,10 +45,6 @@ PRESETS = {
 
 MODES = ("pass", "away", "avoid")
 
-# Rule tables up to this many rows are broadcast to every task; larger ones
-# are shuffled like any other join side.
-MAX_BROADCAST_RULES = 100_000
-
 
 def _flag_aggs(rules, prefix: str = "__wp") -> tuple[list[Column], Column]:
     """Per-workout aggregates for fixed waypoint rules and the condition over them."""
@@ -107,86 +103,57 @@ def _distance_bucket(km: Column) -> Column:
     return F.when(km < 1.0, F.lit(0)).otherwise(F.floor(F.log2(km)).cast("int") + 1)
 
 
-def _checked_small(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast a rule table when its row count is within ``limit``; a larger
-    one is left to a shuffled equi-join."""
-    return F.broadcast(df) if df.count() <= limit else df
+CIRCLE = ["lat", "lon", "radius_m"]
+
+
+def waypoint_hits(points: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """``n_inside``, the rows of each workout inside each distinct waypoint circle, where there are any."""
+    hits = points_in_circles(points.select("training_id", "lat", "lon"), waypoints.select(*CIRCLE).distinct(), CIRCLE)
+    return hits.groupBy("training_id", *[F.col(f"c_{c}").alias(c) for c in CIRCLE]).agg(F.count("*").alias("n_inside"))
 
 
-def match_routes(
-    summaries: DataFrame,
-    points: DataFrame,
-    routes: DataFrame,
-    waypoints: DataFrame,
-    max_rules: int = MAX_BROADCAST_RULES,
-) -> DataFrame:
+def match_hits(summaries: DataFrame, hits: DataFrame, routes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """One row per (route, workout) where the workout satisfies the route's rule.
 
-    ``summaries`` are workout summaries (``training_id``, ``distance``,
-    ``end_location`` and the other summary columns); ``points`` the stored
-    points; ``routes`` (route, max_km, end_location) and ``waypoints``
-    (route, name, lat, lon, radius_m, mode) the rule tables. Repeated rule
-    rows act once. A route without waypoints matches on cap and end place.
+    ``summaries`` are workout summaries with ``n_rows``, the number of the workout's point rows; ``hits``
+    are those of ``waypoint_hits``; ``routes`` (route, max_km, end_location) and ``waypoints``
+    (route, name, lat, lon, radius_m, mode) the rule tables. Repeated rule rows act once. A route
+    without waypoints matches on cap and end place; one with an unknown mode never matches.
     """
-    rules = waypoints.select("route", "lat", "lon", "radius_m", "mode").dropDuplicates()
-    route_rules = _checked_small(
-        routes.select("route", "max_km", "end_location").dropDuplicates(["route"]), max_rules
-    )
-
-    # Rows inside each distinct circle, per workout, and rows per workout.
-    circles = rules.select("lat", "lon", "radius_m").dropDuplicates()
-    hits = (
-        points_in_circles(points.select("training_id", "lat", "lon"), circles, ["lat", "lon", "radius_m"])
-        .groupBy("training_id", "c_lat", "c_lon", "c_radius_m")
-        .agg(F.count(F.lit(1)).alias("n_inside"))
-        .withColumnRenamed("c_lat", "lat")
-        .withColumnRenamed("c_lon", "lon")
-        .withColumnRenamed("c_radius_m", "radius_m")
+    rules = waypoints.select("route", *CIRCLE, "mode").distinct()
+    needs = rules.groupBy("route").agg(
+        F.count_if(F.col("mode") == "pass").alias("n_pass"), F.bool_and(F.coalesce(F.col("mode").isin(*MODES), F.lit(False))).alias("known")
     )
-    totals = points.groupBy("training_id").agg(F.count(F.lit(1)).alias("n_rows"))
-
-    # Workouts passing cap and end place, one row per candidate route. The cap
-    # is a range condition; it becomes an equi-join on a log2 distance bucket
-    # (each route covers the few buckets below its cap), then the exact test.
-    cand = summaries.withColumn("__bucket", _distance_bucket(F.col("distance").cast("double"))).join(
-        route_rules.withColumn("__bucket", F.explode(F.sequence(F.lit(0), _distance_bucket(F.col("max_km"))))),
-        "__bucket",
-        "inner",
-    ).where(
-        (F.col("distance") < F.col("max_km"))
-        & (route_rules["end_location"].isNull() | (summaries["end_location"] == route_rules["end_location"]))
-    ).drop("max_km", "__bucket", route_rules["end_location"])
-
-    # Every waypoint rule of each candidate route, tested against the counts.
-    small_rules = _checked_small(rules, max_rules)
-    tested = (
-        cand.select("route", "training_id")
-        .join(small_rules, "route", "left")
-        .join(hits, ["training_id", "lat", "lon", "radius_m"], "left")
-        .join(totals, "training_id", "left")
+    wanted = routes.select("route", "max_km", "end_location").dropDuplicates(["route"]).join(needs, "route", "left").where(
+        F.coalesce("known", F.lit(True))
+    ).select("route", "max_km", F.col("end_location").alias("must_end"), F.coalesce("n_pass", F.lit(0)).alias("n_pass"))
+    fits = (F.col("distance") < F.col("max_km")) & (F.col("must_end").isNull() | (F.col("end_location") == F.col("must_end")))
+
+    passed = hits.join(rules.where("mode = 'pass'"), CIRCLE).groupBy("training_id", "route").agg(F.count("*").alias("n_pass"))
+    by_hits = passed.join(wanted, ["route", "n_pass"]).join(summaries, "training_id").where(fits)
+    # Routes that pass no waypoint have only cap and end place to start from. The cap is a range
+    # condition; it becomes an equi-join on a log2 distance bucket, which each route has few of.
+    free = wanted.where("n_pass = 0").withColumn("bucket", F.explode(F.sequence(F.lit(0), _distance_bucket(F.col("max_km")))))
+    by_cap = summaries.withColumn("bucket", _distance_bucket(F.col("distance").cast("double"))).join(free, "bucket").where(fits)
+
+    columns = ["route", *SUMMARY_COLUMNS, "n_rows"]
+    found = by_hits.select(*columns).unionByName(by_cap.select(*columns))
+    # All points inside an ``away`` circle, or one inside an ``avoid`` circle, breaks the rule.
+    near = hits.join(rules.where("mode in ('away', 'avoid')"), CIRCLE).select("route", "training_id", "mode", "n_inside")
+    broken = (F.col("f.route") == F.col("n.route")) & (F.col("f.training_id") == F.col("n.training_id")) & (
+        (F.col("n.mode") == "avoid") | (F.col("n.n_inside") == F.col("f.n_rows"))
     )
-    n_in = F.coalesce(F.col("n_inside"), F.lit(0))
-    ok = (
-        F.when(F.col("mode").isNull(), F.lit(True))
-        .when(F.col("mode") == "pass", n_in > 0)
-        .when(F.col("mode") == "away", n_in < F.coalesce(F.col("n_rows"), F.lit(0)))
-        .when(F.col("mode") == "avoid", n_in == 0)
-        .otherwise(F.lit(False))
-    )
-    matched = tested.groupBy("route", "training_id").agg(F.bool_and(ok).alias("ok")).where("ok")
-    return cand.join(matched.select("route", "training_id"), ["route", "training_id"], "left_semi").select(
-        "route",
-        "training_id",
-        "duration_s",
-        "distance",
-        "pace_kmh",
-        "start_time",
-        "end_time",
-        "start_location",
-        "end_location",
+    return found.alias("f").join(near.alias("n"), broken, "left_anti").select(
+        "route", "training_id", "duration_s", "distance", "pace_kmh", "start_time", "end_time", "start_location", "end_location"
     )
 
 
+def match_routes(training: DataFrame, points: DataFrame, routes: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """Every (route, workout) match of the stored workouts; see ``match_hits`` for the rule tables."""
+    summaries = summarize(training, points, extra_aggs=[F.count("*").alias("n_rows")])
+    return match_hits(summaries, waypoint_hits(points, waypoints), routes, waypoints)
+
+
 def waypoint_pass_times(points: DataFrame, waypoints: DataFrame) -> DataFrame:
     """First and last time each workout passed each distinct waypoint circle."""
     wps = waypoints.select("name", "lat", "lon", "radius_m").dropDuplicates()

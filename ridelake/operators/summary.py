@@ -89,11 +89,20 @@ def summarize(
     instance waypoint flags) and kept as extra columns, so a route preset
     needs a single pass over the point table.
     """
-    agg = points.groupBy("training_id").agg(*endpoint_aggs(), *extra_aggs)
+    return from_endpoints(training, points.groupBy("training_id").agg(*endpoint_aggs(), *extra_aggs), fences, legacy_axes)
+
+
+def from_endpoints(
+    training: DataFrame,
+    ends: DataFrame,
+    fences: Sequence[tuple[str, float, float, float]] = BUILTIN_FENCES,
+    legacy_axes: bool = False,
+) -> DataFrame:
+    """Summaries from each workout's ``first`` and ``last`` point; further columns of ``ends`` are kept."""
     headers = training.select(F.col("id").alias("training_id"), "moving_distance")
-    joined = agg.join(headers, "training_id", "inner")
+    joined = ends.join(headers, "training_id", "inner")
     duration = whole_seconds_between(F.col("first.t"), F.col("last.t"))
-    extra = [c for c in agg.columns if c not in ("training_id", "first", "last")]
+    extra = [c for c in ends.columns if c not in ("training_id", "first", "last")]
     return joined.select(
         "training_id",
         F.col("first.t").alias("start_time"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import mail as ml
+from ridelake.operators.load import not_before
 from ridelake.plans.files import load_batch
 from ridelake.session import new_work_dir
 from ridelake.sources.store import WorkoutStore
@@ -71,8 +72,8 @@ def stage_attachments(
 ) -> tuple[DataFrame, DataFrame]:
     """(kept attachments, rejected messages) of a set of messages.
 
-    ``staged_keys`` (owner, filename) already staged earlier are not staged
-    again. ``message_filter`` selects messages by ``uid``, ``received_at``,
+    ``staged_keys`` (owner, filename, arrival) are not staged again, unless a copy
+    is found that arrived earlier. ``message_filter`` selects messages by ``uid``, ``received_at``,
     ``from_header`` or ``sender`` (default: all messages).
     """
     if message_filter is not None:
@@ -80,7 +81,7 @@ def stage_attachments(
         messages = messages.join(picked, "uid", "left_semi")
     cands = ml.candidate_attachments(messages)
     if staged_keys is not None:
-        cands = cands.join(staged_keys, ["owner", "filename"], "left_anti")
+        cands = not_before(cands.withColumn("arrival", ml.arrival()), staged_keys).drop("arrival")
     kept = ml.first_copies(cands)
     rejected = (
         ml.messages_with_sender(messages.select("uid", "raw"))
@@ -109,7 +110,7 @@ def attachment_candidates(staged: DataFrame) -> DataFrame:
         F.concat(F.lit("mail:"), F.col("uid").cast("string"), F.lit(":"), F.col("part_no").cast("string")).alias("source"),
         F.col("staged_name").alias("base_name"),
         "content",
-        F.struct("received_at", "uid", "part_no").alias("arrival"),
+        ml.arrival().alias("arrival"),
     )
 
 

@@ -37,11 +37,9 @@ def monticello(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (route, workout) match against the stored route and waypoint tables."""
-    tr = training(spark, data_dir)
-    pts = training_data(spark, data_dir)
-    summaries = sm.summarize(tr, pts)
     return rt.match_routes(
-        summaries, pts, read_table(spark, data_dir, "routes"), read_table(spark, data_dir, "waypoints")
+        training(spark, data_dir), training_data(spark, data_dir),
+        read_table(spark, data_dir, "routes"), read_table(spark, data_dir, "waypoints"),
     )
 
 

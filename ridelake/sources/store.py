@@ -1,169 +1,127 @@
-"""A workout store of Parquet tables written in numbered batches.
+"""A workout store of headers, points and rejects, added to in numbered batches.
 
-Layout under ``root``::
+Every batch tries the first copy it has of each (owner, file name). A later batch may bring a copy
+that arrived earlier; that copy then counts, and the header, points or reject of the other no longer do.
+So the store holds the same whatever the order in which files come.
 
-    training/batch_id=N/       headers added by batch N
-    training_data/batch_id=N/  their points
-    rejects/batch_id=N/        files refused by batch N, with the reason
-
-A batch writes its points first, then its rejects, and its headers last;
-readers only see points whose header was written by the same batch, so a
-batch that failed half-way is invisible until it is replayed. Replaying a
-batch overwrites exactly its own folders with the same rows, because the
-load is deterministic and ignores the batch being replayed when it looks up
-what is already stored. An optional base folder holds tables stored before
-the store existed (``training`` and ``training_data``); it is only read.
+A batch writes its headers last, and only batches with headers are read, so one
+that failed half-way is invisible until it is replayed. Replaying a batch writes the same rows in the same
+place, because the load is deterministic and looks only at earlier batches for what is stored.
+An optional base folder holds tables stored before the store existed (``training`` and ``training_data``); it is only read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ridelake.operators.skew import join_on_workout
+from ridelake.sources.runs import RUNS_TOGETHER, RunTable
 from ridelake.sources.tables import REJECTS, TRAINING, TRAINING_DATA, read_table
 
 _BATCH = "batch_id"
+_POINT = ["training_id", "track_no", "segment_no", "point_no"]
+#: When and from where a copy came; the least counts.
+ARRIVAL = "arrival struct<at:timestamp,place:string>"
+
 
+def _ddl(schema) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])
+
+def _sorted_points(points: DataFrame) -> DataFrame:
+    """Range partitioning on the point's key spreads even one huge workout over
+    many files, each sorted for fast lookups by workout."""
+    return points.repartitionByRange(*_POINT).sortWithinPartitions(*_POINT)
 
 
 class WorkoutStore:
-    """Batch-numbered header, point and reject tables under one root folder."""
+    """Header, point and reject tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base_dir = base_dir
-
-    def _read_batches(self, name: str, schema) -> DataFrame | None:
-        full = _with_batch(schema)
-        try:
-            return self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
-
-    # -- compaction ---------------------------------------------------------
-
-    def compacted_upto(self) -> int | None:
-        """Last batch folded into a compacted version, or None."""
-        try:
-            marks = self.spark.read.parquet(f"{self.root}/compacted_marks")
-        except AnalysisException:
-            return None
-        return marks.agg(F.max("upto")).first()[0]
-
-    def _compacted(self, upto: int, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/compacted/upto={upto}/{name}")
-
-    def _state(
-        self, upto: int | None = None, exclude_batch: int | None = None
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(headers, visible points, rejects) added by the store's batches."""
-        done = self.compacted_upto()
-
-        def batches(name: str, schema) -> DataFrame | None:
-            df = self._read_batches(name, schema)
-            if df is None:
-                return None
-            if done is not None:
-                df = df.where(F.col(_BATCH) > done)
-            if upto is not None:
-                df = df.where(F.col(_BATCH) <= upto)
-            if exclude_batch is not None:
-                df = df.where(F.col(_BATCH) != exclude_batch)
-            return df
-
-        hdr = batches("training", TRAINING)
-        pts = batches("training_data", TRAINING_DATA)
-        rej = batches("rejects", REJECTS)
-        headers = (
-            hdr.select(*TRAINING.fieldNames()) if hdr is not None else self.spark.createDataFrame([], TRAINING)
-        )
-        if pts is None or hdr is None:
-            points = self.spark.createDataFrame([], TRAINING_DATA)
-        else:
-            visible = hdr.select(F.col("id").alias("training_id"), _BATCH)
-            points = join_on_workout(pts, visible, "left_semi", keys=("training_id", _BATCH)).select(
-                *TRAINING_DATA.fieldNames()
-            )
-        rejects = rej if rej is not None else self.spark.createDataFrame([], _with_batch(REJECTS))
-        if done is not None:
-            headers = self._compacted(done, "training", TRAINING).unionByName(headers)
-            points = self._compacted(done, "training_data", TRAINING_DATA).unionByName(points)
-            rejects = self._compacted(done, "rejects", _with_batch(REJECTS)).unionByName(rejects)
-        return headers, points, rejects
+        self.spark, self.base_dir, root = spark, base_dir, root.rstrip("/")
+        batch = f"{_BATCH} bigint"
+        self.header_runs = RunTable(spark, f"{root}/training", f"{_ddl(TRAINING)}, {batch}")
+        self.point_runs = RunTable(spark, f"{root}/training_data", f"{_ddl(TRAINING_DATA)}, {batch}")
+        self.reject_runs = RunTable(spark, f"{root}/rejects", f"{_ddl(REJECTS)}, {batch}")
+        self.tried_runs = RunTable(spark, f"{root}/tried", f"owner string, filename string, {ARRIVAL}, {batch}")
+
+    def _counting(self, before: int | None = None) -> DataFrame:
+        """The copy that counts of each (owner, filename): when it arrived, and its batch."""
+        last = self.header_runs.last_batch() if before is None else before - 1
+        tried = self.tried_runs.read(-1 if last is None else last)
+        first = tried.groupBy("owner", "filename").agg(F.min(F.struct("arrival", _BATCH)).alias("first"))
+        return first.select("owner", "filename", "first.arrival", f"first.{_BATCH}")
+
+    # -- merging of runs ----------------------------------------------------
+
+    def _merges(self) -> list[tuple[RunTable, Callable[[DataFrame], DataFrame]]]:
+        return [
+            (self.point_runs, _sorted_points), (self.reject_runs, lambda rows: rows.coalesce(8)),
+            (self.tried_runs, lambda rows: rows.coalesce(8)), (self.header_runs, lambda rows: rows.coalesce(8)),
+        ]
+
+    def settle(self, batch_id: int, together: int = RUNS_TOGETHER) -> None:
+        """Merge runs of batches of one length once ``together`` of them have come together."""
+        for table, combine in self._merges():
+            table.settle(batch_id, combine, together)
 
     def compact(self, upto: int) -> None:
-        """Fold every batch up to ``upto`` into one compacted version, so readers
-        list one folder per table instead of one per batch. Idempotent; the
-        version becomes visible only when its mark is written."""
-        done = self.compacted_upto()
-        if done is not None and done >= upto:
-            return
-        headers, points, rejects = self._state(upto=upto)
-        base = f"{self.root}/compacted/upto={upto}"
-        keys = ["training_id", "track_no", "segment_no", "point_no"]
-        points.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
-            f"{base}/training_data"
-        )
-        rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-        headers.write.mode("overwrite").parquet(f"{base}/training")
-        self.spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(
-            f"{self.root}/compacted_marks/upto={upto}"
-        )
+        """Merge all batches up to ``upto`` into one run."""
+        for table, combine in self._merges():
+            table.merge_all(upto, combine)
 
     # -- readers -------------------------------------------------------------
 
-    def added_headers(self, exclude_batch: int | None = None) -> DataFrame:
-        """Headers written by the store's batches (optionally without one batch)."""
-        return self._state(exclude_batch=exclude_batch)[0]
+    def _added(self) -> DataFrame:
+        return self.header_runs.read().join(self._counting().drop("arrival"), ["owner", "filename", _BATCH], "left_semi")
+
+    def added_headers(self) -> DataFrame:
+        """Headers added by the store's batches."""
+        return self._added().select(*TRAINING.fieldNames())
 
-    def headers(self, exclude_batch: int | None = None) -> DataFrame:
+    def headers(self) -> DataFrame:
         """All stored headers: the base table plus every written batch."""
-        added = self.added_headers(exclude_batch)
         if self.base_dir is None:
-            return added
-        return read_table(self.spark, self.base_dir, "training").unionByName(added)
+            return self.added_headers()
+        return read_table(self.spark, self.base_dir, "training").unionByName(self.added_headers())
 
     def added_points(self) -> DataFrame:
-        """Points of the store's batches whose header was written by the same batch."""
-        return self._state()[1]
+        """Points of the headers that the store's batches added."""
+        last = self.header_runs.last_batch()
+        points = self.point_runs.read(-1 if last is None else last)
+        own = self._added().select(F.col("id").alias("training_id"), _BATCH)
+        return join_on_workout(points, own, "left_semi", keys=("training_id", _BATCH)).select(*TRAINING_DATA.fieldNames())
 
     def points(self) -> DataFrame:
-        added = self.added_points()
+        """All stored points: the base table plus those added."""
         if self.base_dir is None:
-            return added
-        return read_table(self.spark, self.base_dir, "training_data").unionByName(added)
+            return self.added_points()
+        return read_table(self.spark, self.base_dir, "training_data").unionByName(self.added_points())
 
     def rejects(self) -> DataFrame:
-        return self._state()[2]
-
-    def tried_keys(self, exclude_batch: int | None = None) -> DataFrame:
-        """(owner, filename) keys already stored or already tried and refused."""
-        headers, _, rejects = self._state(exclude_batch=exclude_batch)
-        keys = headers.select("owner", "filename")
-        if self.base_dir is not None:
-            keys = read_table(self.spark, self.base_dir, "training").select("owner", "filename").unionByName(keys)
-        keys = keys.unionByName(rejects.where(F.col("owner").isNotNull()).select("owner", "filename"))
-        return keys.distinct()
-
-    def write_batch(self, batch_id: int, headers: DataFrame, points: DataFrame, rejects: DataFrame) -> None:
-        """Write one batch: points, then rejects, then headers (which make it visible)."""
-        pts = points.select(*TRAINING_DATA.fieldNames())
-        # Range partitioning on the point key spreads even one huge workout
-        # over many files, each sorted for fast lookups by workout.
-        keys = ["training_id", "track_no", "segment_no", "point_no"]
-        pts.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(
-            f"{self.root}/training_data/{_BATCH}={batch_id}"
-        )
-        rejects.select(*REJECTS.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/rejects/{_BATCH}={batch_id}"
-        )
-        headers.select(*TRAINING.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/training/{_BATCH}={batch_id}"
-        )
+        """Files refused by the store's batches, with the batch and the reason."""
+        last = self.header_runs.last_batch()
+        rejects = self.reject_runs.read(-1 if last is None else last)
+        counting = self._counting().select("owner", "filename", _BATCH)
+        tried = rejects.join(counting, ["owner", "filename", _BATCH], "left_semi")
+        return rejects.where(F.col("owner").isNull()).unionByName(tried.select(rejects.columns))
+
+    def tried_keys(self, before: int | None = None) -> DataFrame:
+        """``owner``, ``filename`` and ``arrival`` of all that is stored, or was tried and refused, before
+        batch ``before``. Keys of the base table have no arrival: no copy overrules them."""
+        keys = self._counting(before).drop(_BATCH)
+        if self.base_dir is None:
+            return keys
+        base = read_table(self.spark, self.base_dir, "training").select("owner", "filename").distinct()
+        return keys.join(base, ["owner", "filename"], "left_anti").unionByName(base, allowMissingColumns=True)
+
+    def write_batch(self, batch_id: int, headers: DataFrame, points: DataFrame, rejects: DataFrame, tried: DataFrame) -> None:
+        """Write one batch: its headers, which make it visible, come last."""
+        batch = F.lit(batch_id).cast("bigint").alias(_BATCH)
+        self.point_runs.write(batch_id, _sorted_points(points.select(*TRAINING_DATA.fieldNames(), batch)))
+        self.reject_runs.write(batch_id, rejects.select(*REJECTS.fieldNames(), batch))
+        self.tried_runs.write(batch_id, tried.select("owner", "filename", "arrival", batch))
+        self.header_runs.write(batch_id, headers.select(*TRAINING.fieldNames(), batch))

@@ -136,7 +136,7 @@ def test_replay_and_rerun_add_nothing(spark, sample_files, scratch):
     assert store.added_points().count() == first_p
     store.compact(1)
     store.compact(1)  # idempotent
-    assert store.compacted_upto() == 1
+    assert store.header_runs.runs() == [(0, 1)]
     assert sorted(tuple(r) for r in store.added_headers().collect()) == first_h
     assert store.added_points().count() == first_p
     Fl.load_batch(store, cands, 2)  # after compaction nothing is loaded again
