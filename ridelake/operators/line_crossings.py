@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.sequence import DEFAULT_BLOCK_SIZE, with_previous
+from ridelake.operators.skew import join_crowded
 from ridelake.operators.steps import SEGMENT_KEYS
 
 #: Grid cells per degree: about 550 m, several times a usual step.
@@ -94,7 +95,7 @@ def line_crossings(points: DataFrame, within_s: float | None = 60.0, block_size:
         return keyed.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in lines.columns])
 
     a, b = (F.struct(*[F.col(f"{c}_{s}") for c in STEP_ID]) for s in "ab")
-    pairs = side("a", 0.0).join(side("b", within_s or 0.0), keys).where((F.col("owner_a") != F.col("owner_b")) & (a < b))
+    pairs = join_crowded(side("a", 0.0), side("b", within_s or 0.0), keys).where((F.col("owner_a") != F.col("owner_b")) & (a < b))
     # Lines less than half the globe long can only cross when their middles are put on the same turn.
     found = pairs.withColumns({
         "east": F.expr("lon_b - lon_a - 360 * round((lon_b + dlon_b / 2 - lon_a - dlon_a / 2) / 360)"),

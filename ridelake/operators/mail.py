@@ -2,8 +2,8 @@
 
 Spark has no MIME reader, so the walk over each message's MIME tree runs in
 Python tasks with the standard ``email`` package, one Arrow batch of messages
-at a time (``mapInArrow``). That is the only Python step: sender extraction,
-filtering, first-copy selection and the join with stored workouts are
+at a time (``mapInArrow``); senders are read in Python too, since patterns overflow the stack on long headers.
+Filtering, first-copy selection and the join with stored workouts are
 DataFrame operations.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,8 @@ def _mime_walker(keep: tuple[str, ...] = ()):
     the Python workers by value and needs no import of this package there.
     """
 
+    import re
+
     def filename_of(part):
         from email.header import decode_header, make_header
         from email.utils import collapse_rfc2231_value
@@ -52,11 +55,29 @@ def _mime_walker(keep: tuple[str, ...] = ()):
         except Exception:
             return name
 
-    def attached_bytes(part, raw):
-        """The messages inside a ``message/*`` part, with the line ends of the mail they came in."""
-        line_end = "\r\n" if b"\r\n" in raw else "\n"
-        as_sent = part.policy.clone(mangle_from_=False, max_line_length=None, linesep=line_end)
-        return b"".join(inner.as_bytes(policy=as_sent) for inner in part.get_payload())
+    def cut(part, body):
+        """The raw bytes of each part inside a multipart body, between the lines that part them."""
+        line = re.compile(rb"(?m)^--" + re.escape((part.get_boundary() or "").encode("latin-1", "replace")) + rb"(--)?[ \t]*\r?$")
+        found = []
+        for at in line.finditer(body):
+            if found and found[-1][1] is None:
+                found[-1][1] = at.start() - (2 if body[: at.start()].endswith(b"\r\n") else 1)
+            if at[1]:
+                break
+            found.append([at.end() + 1, None])
+        return [body[a : len(body) if b is None else max(a, b)] for a, b in found]
+
+    def with_bodies(part, raw):
+        """Every part, in the order of ``walk``, with the bytes after its headers as they were sent, if they can be told."""
+        body = None
+        if raw is not None:
+            blank = re.search(rb"(?m)^\r?\n", raw)
+            body = raw[blank.end() :] if blank else b""
+        yield part, body
+        inner = part.get_payload() if part.is_multipart() else []
+        raws = [body] if body is None or part.get_content_maintype() != "multipart" else cut(part, body)
+        for k, one in enumerate(inner):
+            yield from with_bodies(one, raws[k] if len(raws) == len(inner) else None)
 
     def walk(batches: Iterator) -> Iterator:
         import email
@@ -85,12 +106,12 @@ def _mime_walker(keep: tuple[str, ...] = ()):
             kept = {c: batch.column(c).to_pylist() for c in keep}
             for i, raw in enumerate(raws):
                 msg = email.message_from_bytes(raw or b"", policy=email.policy.compat32)
-                for part_no, part in enumerate(msg.walk()):
+                for part_no, (part, body) in enumerate(with_bodies(msg, raw)):
                     multipart = part.get_content_maintype().lower() == "multipart"
                     if multipart:
                         payload = None
                     elif part.is_multipart():
-                        payload = attached_bytes(part, raw)
+                        payload = body if body is not None else b"".join(inner.as_bytes() for inner in part.get_payload())
                     else:
                         payload = part.get_payload(decode=True) or b""
                     cols["uid"].append(uids[i])
@@ -124,28 +145,36 @@ def from_header(raw: Column) -> Column:
     head = F.regexp_extract(text, r"(?s)^(.*?)\r?\n\r?\n", 1)
     head = F.when(head == "", text).otherwise(head)
     unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
-    pattern = r"(?im)^From:[ \t]*(.*?)[ \t\r]*$"
-    return F.when(unfolded.rlike(r"(?im)^From:"), F.regexp_extract(unfolded, pattern, 1))
+    return F.when(unfolded.rlike(r"(?im)^From:"), F.btrim(F.regexp_extract(unfolded, r"(?im)^From:([^\n]*)", 1), F.lit(" \t\r")))
+
 
+def bare_address(value: str) -> str | None:
+    """The address in a From header's value, read in one pass however long or nested it is."""
+    import re
 
-def _comment(depth: int) -> str:
-    """Pattern of a comment in round brackets that holds others, ``depth`` deep at most."""
-    inner = r"[^()]"
-    for _ in range(depth):
-        inner = rf"(?:[^()]|\({inner}*\))"
-    return rf"\({inner}*\)"
+    # Brackets inside quotes don't count.
+    bracket = re.search(r"<([^<>]*)>", re.sub(r'"(?:[^"\\]|\\.)*+"', lambda quoted: "_" * len(quoted[0]), value))
+    if bracket:
+        address = value[bracket.start(1) : bracket.end(1)]
+    else:
+        address, open_ones = value.rstrip(), 0
+        for at in range(len(address) - 1, -1, -1) if address.endswith(")") else ():
+            open_ones += {")": 1, "(": -1}.get(address[at], 0)
+            if not open_ones:
+                address = address[:at]
+                break
+    return address.strip(" ") if "@" in address else None
 
 
 def sender(from_value: Column) -> Column:
     """Bare sender address: inside ``<...>`` if present, else the value without a
-    trailing ``(comment)`` and surrounding blanks; null unless it holds an '@'.
-
-    Brackets inside a quoted display name don't count."""
-    unquoted = F.regexp_replace(from_value, r'"(?:[^"\\]|\\.)*"(?!@)', "")
-    bracket = F.regexp_extract(unquoted, r"<([^<>]*)>", 1)
-    plain = F.trim(F.regexp_replace(from_value, _comment(4) + r"\s*$", ""))
-    addr = F.when(unquoted.rlike(r"<[^<>]*>"), F.trim(bracket)).otherwise(plain)
-    return F.when(F.instr(addr, "@") > 0, addr)
+    trailing ``(comment)`` and surrounding blanks; null unless it holds an '@'."""
+
+    @F.arrow_udf("string")
+    def address(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else bare_address(v) for v in values.to_pylist()], pa.string())
+
+    return address(from_value)
 
 
 def messages_with_sender(messages: DataFrame) -> DataFrame:

@@ -56,3 +56,28 @@ def without_header(points: DataFrame, headers: DataFrame, salts: int = DEFAULT_S
     """Points whose workout has no header (a salted anti-join)."""
     ids = headers.select(F.col("id").alias("training_id")).distinct()
     return join_on_workout(points, ids, "left_anti", salts)
+
+
+#: Rows of one key from which it counts as crowded, and the most keys that are split.
+CROWDED_ROWS = 10_000
+MOST_CROWDED = 10_000
+#: Most parts of one key.
+MOST_PARTS = 500
+
+
+def join_crowded(many: DataFrame, other: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """``many.join(other, keys)`` with the crowded keys of ``many`` spread over tasks.
+
+    The rows of a crowded key are dealt to parts, and the rows of ``other`` are copied to each. The
+    list of crowded keys is bounded, so every task can hold it; keys beyond it each have
+    less than a ten-thousandth of all rows.
+    """
+    keys = list(keys)
+    crowded = many.groupBy(*keys).agg(F.count("*").alias("__n")).where(F.col("__n") > crowded_rows)
+    crowded = crowded.orderBy(F.desc("__n"), *keys).limit(MOST_CROWDED)
+    crowded = F.broadcast(crowded.select(*keys, F.least(F.ceil(F.col("__n") / crowded_rows), F.lit(MOST_PARTS)).alias("__parts")))
+    parts = F.coalesce("__parts", F.lit(1))
+    rest = [c for c in many.columns if c not in keys]
+    dealt = many.join(crowded, keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(*rest), parts)).drop("__parts")
+    copied = other.join(crowded, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("__parts")
+    return dealt.join(copied, [*keys, _SALT]).drop(_SALT)
