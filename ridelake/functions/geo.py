@@ -138,9 +138,9 @@ def lon_reach(lat: Column, dlat: Column, radius_m: Column) -> Column:
     )
 
 
-def lon_key(lat_cell: Column, lon_cell: Column, cells_per_degree: int) -> Column:
+def lon_key(lat_cell: Column, lon_cell: Column, cells_per_degree: float) -> Column:
     """The longitude part of a grid cell's key: the wrapped cell number, or 0 in a polar row."""
-    half = 180 * cells_per_degree
+    half = round(180 * cells_per_degree)
     edge = F.lit(POLAR_LAT * cells_per_degree)
     wrapped = F.pmod(lon_cell + F.lit(half), F.lit(2 * half)) - F.lit(half)
     return F.when((lat_cell + 1 > edge) | (lat_cell < -edge), F.lit(0).cast("long")).otherwise(wrapped.cast("long"))
@@ -185,6 +185,6 @@ def fence_name(lat, lon, fences=BUILTIN_FENCES, legacy_axes: bool = False) -> Co
     return expr.otherwise(F.lit(UNKNOWN_PLACE))
 
 
-def cell_index(coord, cells_per_degree: int) -> Column:
+def cell_index(coord, cells_per_degree: float) -> Column:
     """Grid cell number of a coordinate: floor(coord * cells_per_degree)."""
     return F.floor(_col(coord) * float(cells_per_degree)).cast("long")
