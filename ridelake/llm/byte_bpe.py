@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
@@ -24,9 +25,8 @@ from ridelake.llm.common import read, slices, unused_name
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces and words that a Python worker remembers before it starts afresh.
+#: Pieces that a Python worker remembers before it starts afresh.
 MOST_PIECES = 1_000_000
-MOST_WORDS = 400_000
 #: Bytes of text encoded at a time.
 BATCH_BYTES = 4 << 20
 
@@ -67,18 +67,12 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], memory: str = "250MB", room: float = 1.0):
         self.ranks = ranks
-        #: Share of the usual number of pieces and words that is remembered.
+        #: Share of the usual number of pieces that is remembered.
         self.room = room
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
-        #: A blank before a word is the only one that the pattern ties to what follows.
-        self.cut = regex.compile(r" (?=\S)")
-        self.blank = regex.compile(r"\s")
         self.pieces: dict[str, str] = {}
-        self.words: dict[str, str] = {}
-        self.decoded: dict[bytes, bytes] = {}
-        self.after_blank = np.zeros(max(ranks.values()) + 1, bool)
-        self.after_blank[[r for t, r in ranks.items() if t[:1] == b" "]] = True
+        self.decoded: dict[str, bytes] = {}
         #: One thread, so that rows reach an aggregate in the order of the subquery below it.
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": memory})
         pairs = [
@@ -112,85 +106,30 @@ class Codec:
             part = todo[k : k + 50_000]
             self.pieces.update(zip([p for p, _ in part], self.merge([raw for _, raw in part]), strict=True))
 
-    def learn_words(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a blank, and of those with a blank put before them, which begin a text."""
-        whole, split = {}, {}
-        for word in words:
-            own = word[1:] if word[:1] == " " else " " + word
-            if word.isalpha():
-                whole[word] = own  # The pattern leaves a run of letters in one piece.
-            else:
-                split[word] = self.split.findall(own)
-        pieces = dict.fromkeys(whole.values())
-        pieces.update(dict.fromkeys(p for ps in split.values() for p in ps))
-        self.learn_pieces([p for p in pieces if p not in self.pieces])
-        for word, piece in whole.items():
-            self.words[word] = self.pieces[piece]
-        for word, ps in split.items():
-            self.words[word] = " ".join([self.pieces[p] for p in ps])
-
-    def encode(self, texts: list[str]) -> list[str]:
-        """The decimal ids of each text, joined by blanks."""
+    def encode(self, texts: list[str]) -> list[list[str]]:
+        """The decimal ids of each text: a list with those of each piece, joined by blanks."""
         if len(self.pieces) > self.room * MOST_PIECES:
             self.pieces.clear()
-        if len(self.words) > self.room * MOST_WORDS:
-            self.words.clear()
-        cut, found, new = [], [], set()
-        for text in texts:
-            parts = text.split(" ")
-            parts[0] = " " + parts[0]
-            ids = list(map(self.words.get, parts))
-            if None in ids:
-                new.update([w for w, x in zip(parts, ids, strict=True) if x is None])
-                ids = None
-            cut.append(parts)
-            found.append(ids)
-        # A blank before another blank, or at the end, belongs to a run that only the whole text shows.
-        self.learn_words([w for w in new if w and (w[0] == " " or w[0].isalnum() or not self.blank.match(w))])
-        return [
-            " ".join(ids or self._late(text, parts)).strip()
-            for text, parts, ids in zip(texts, cut, found, strict=True)
-        ]
-
-    def _late(self, text: str, parts: list[str]) -> list[str]:
-        """The ids of the words of a text that had new ones, or runs of blanks."""
-        ids = list(map(self.words.get, parts))
-        if None in ids:
-            parts = self.cut.split(text)
-            parts[0] = " " + parts[0]
-            self.learn_words([w for w in parts if w not in self.words])
-            ids = [self.words[w] for w in parts]
-        return ids
+            self.decoded.clear()
+        cut = list(map(self.split.findall, texts))
+        self.learn_pieces(list(set().union(*cut).difference(self.pieces)))
+        return [list(map(self.pieces.__getitem__, parts)) for parts in cut]
 
-    def decode(self, texts: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each id sequence, by the ordered aggregation; an unknown id adds nothing.
+    def decode(self, texts: list[list[str]]) -> list[bytes]:
+        """The bytes of each list of stretches of ids, by the ordered aggregation; an unknown id adds nothing.
 
-        Sequences are cut before tokens that begin with a blank, and equal stretches decoded once.
+        Equal stretches are decoded once.
         """
-        if len(self.decoded) > self.room * MOST_WORDS:
+        if len(self.decoded) > self.room * MOST_PIECES:
             self.decoded.clear()
-        out: list[bytes | list[bytes]] = []
-        new: set[bytes] = set()
-        for ids in texts:
-            raw = ids.astype(np.int32, copy=False).tobytes()
-            edges = (np.flatnonzero(self.after_blank[np.minimum(ids, len(self.after_blank) - 1)]) * 4).tolist()
-            parts = [raw[a:b] for a, b in zip([0, *edges], [*edges, len(raw)], strict=True)]
-            known = list(map(self.decoded.get, parts))
-            if None in known:
-                new.update([p for p, x in zip(parts, known, strict=True) if x is None])
-                out.append(parts)
-            else:
-                out.append(b"".join(known))
-        fresh = list(new)
-        for k in range(0, len(fresh), 50_000):
-            self._decode_new(fresh[k : k + 50_000])
-        return [x if isinstance(x, bytes) else b"".join(map(self.decoded.__getitem__, x)) for x in out]
+        new = list(set().union(*texts).difference(self.decoded))
+        for k in range(0, len(new), 50_000):
+            self._decode_new(new[k : k + 50_000])
+        return [b"".join(map(self.decoded.__getitem__, parts)) for parts in texts]
 
-    def _decode_new(self, parts: list[bytes]) -> None:
+    def _decode_new(self, parts: list[str]) -> None:
         self.decoded.update(dict.fromkeys(parts, b""))
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
-        ids = np.frombuffer(b"".join(parts), np.int32)
-        self._table("texts", {"text": pa.array(np.arange(len(parts)), pa.int32()), "ids": pa.ListArray.from_arrays(offsets, ids)})
+        self._table("texts", {"text": pa.array(np.arange(len(parts)), pa.int32()), "ids": _lists([_numbers(p) for p in parts])})
         found = self.db.execute(DECODE_SQL).to_arrow_table()
         for at, raw in zip(found.column("text").to_pylist(), found.column("raw").to_pylist(), strict=True):
             self.decoded[parts[at]] = raw
@@ -211,7 +150,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
         own = codec(ranks_path)
-        out = [_numbers(x) for part in slices(texts, BATCH_BYTES) for x in own.encode([t or "" for t in part.to_pylist()])]
+        out = [_numbers(" ".join(x)) for part in slices(texts, BATCH_BYTES) for x in own.encode([t or "" for t in part.to_pylist()])]
         return _lists(out)
 
     return docs.withColumn("ids", to_ids(F.col(text)))
@@ -224,34 +163,38 @@ def decode(ids: DataFrame, ranks_path: str, column: str = "ids") -> DataFrame:
     def to_bytes(lists: pa.Array) -> pa.Array:
         own, out = codec(ranks_path), []
         for k in range(0, len(lists), 1_000):
-            part = [None if x.as_py() is None else x.values.to_numpy(zero_copy_only=False) for x in lists.slice(k, 1_000)]
-            whole = own.decode([np.zeros(0, np.int32) if x is None else x for x in part])
-            out += [None if x is None else raw for x, raw in zip(part, whole, strict=True)]
+            part = lists.slice(k, 1_000).to_pylist()
+            # Stretches of a few ids repeat more often than whole sequences.
+            cut = [[" ".join(map(str, x[a : a + 4])) for a in range(0, len(x), 4)] if x else [] for x in part]
+            out += [None if x is None else raw for x, raw in zip(part, own.decode(cut), strict=True)]
         return pa.array(out, pa.binary())
 
     return ids.withColumn("decoded", to_bytes(F.col(column)))
 
 
-def encode_exactly(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, and ``exact``: whether decoding them gives the text back.
+def encode_exactly(docs: DataFrame, ranks_path: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs``, ``ids``, and ``exact``: whether decoding them gives the text back.
 
-    Both are made in one pass, so that a task holds one codec; it
-    remembers fewer words, since the ids take room too. A null text has no ids.
+    Both are made in one pass, a few megabytes of text at a time, and handed on before the next are
+    read. The codec remembers fewer words than usual, since the ids take room too. A null text has no ids.
     """
-    name = unused_name(docs, "_coded")
+    name = unused_name(docs, "_text")
+    given = docs.select(*keep, F.col(text).alias(name))
 
-    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
-    def code(texts: pa.Array) -> pa.Array:
-        own, ids, exact = codec(ranks_path, room=0.4), [], []
-        for part in slices(texts, BATCH_BYTES):
-            given = [t or "" for t in part.to_pylist()]
-            made = [_numbers(x) for x in own.encode(given)]
-            exact += [t.encode() == raw for t, raw in zip(given, own.decode(made), strict=True)]
-            ids += made
-        return pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], names=["ids", "exact"])
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(ranks_path, room=0.2)
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column(len(keep)), BATCH_BYTES):
+                texts = [t or "" for t in part.to_pylist()]
+                made = own.encode(texts)
+                exact = [t.encode() == raw for t, raw in zip(texts, own.decode(made), strict=True)]
+                rest = [batch.column(k).slice(done, len(part)) for k in range(len(keep))]
+                done += len(part)
+                yield pa.RecordBatch.from_arrays([*rest, _lists([_numbers(" ".join(x)) for x in made]), pa.array(exact, pa.bool_())], names=[*keep, "ids", "exact"])
 
-    coded = docs.withColumn(name, code(F.col(text)))
-    return coded.withColumns({"ids": F.col(name).ids, "exact": F.col(name).exact}).drop(name)
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[:-1]]
+    return given.mapInArrow(code, ", ".join([*kinds, "ids array<int>", "exact boolean"]))
 
 
 def _numbers(joined: str) -> np.ndarray:
@@ -275,10 +218,10 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFram
     def digest(texts: pa.Array) -> pa.Array:
         own, rows = codec(ranks_path), []
         for part in slices(texts, BATCH_BYTES):
-            joined = own.encode([t or "" for t in part.to_pylist()])
-            ids = [_numbers(x) for x in joined]
-            for x, numbers, raw in zip(joined, ids, own.decode(ids), strict=True):
-                rows.append((len(numbers), hashlib.sha256(x.encode()).hexdigest(), hashlib.sha256(raw).hexdigest()))
+            made = own.encode([t or "" for t in part.to_pylist()])
+            for x, raw in zip(made, own.decode(made), strict=True):
+                joined = " ".join(x)
+                rows.append((joined.count(" ") + 1 if joined else 0, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(raw).hexdigest()))
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         kinds = (pa.int64(), pa.string(), pa.string())
         return pa.StructArray.from_arrays(

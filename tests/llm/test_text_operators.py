@@ -55,7 +55,7 @@ def test_bpe_ids_equal_the_public_library_and_decode_exactly(spark, odd_docs, no
     out = byte_bpe.decode(byte_bpe.encode(odd_docs, ranks), ranks).orderBy("doc_id").collect()
     assert [list(r.ids) for r in out] == [own.encode_ordinary(t or "") for t in ODD]
     assert [bytes(r.decoded) for r in out] == [(t or "").encode() for t in ODD]
-    checked = byte_bpe.encode_exactly(odd_docs, ranks).orderBy("doc_id").collect()
+    checked = byte_bpe.encode_exactly(odd_docs, ranks, ["doc_id", "score"]).orderBy("doc_id").collect()
     assert [r.ids for r in checked] == [r.ids for r in out] and all(r.exact for r in checked)
     digests = byte_bpe.round_trip(odd_docs, ranks).orderBy("doc_id").collect()
     assert [r.decoded_sha256 for r in digests] == [hashlib.sha256((t or "").encode()).hexdigest() for t in ODD]
