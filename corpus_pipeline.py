@@ -40,7 +40,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives back its text."""
-    coded = byte_bpe.encode_exactly(docs, byte_bpe.default_ranks())
+    coded = byte_bpe.encode_exactly(docs, byte_bpe.default_ranks(), ["doc_id", "lang", "source"])
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "exact")
 
 
