@@ -47,6 +47,12 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _octet(digits: str) -> bool:
+    """Whether a run of digits, of any length, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") <= 255
+
+
 def valid(kind: int, text: str) -> bool:
     """Whether a span found for a kind can be of it."""
     digits = _digits(text)
@@ -54,7 +60,7 @@ def valid(kind: int, text: str) -> bool:
         return "@" in text
     if KINDS[kind] == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(p.isascii() and p.isdigit() and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(p.isascii() and p.isdigit() and _octet(p) for p in parts)
     if KINDS[kind] == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15
@@ -79,7 +85,7 @@ def _emails(text: str) -> list[Span]:
 def base_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) in the fixed formats, by kind, then start."""
     out = _emails(text)
-    out += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(len(p) < 5 or not int(p[:-3]) for p in m.groups()) and all(int(p[-4:]) <= 255 for p in m.groups())]
+    out += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(map(_octet, m.groups()))]
     out += [(2, m.start(), m.end()) for m in _CARD.finditer(text) if valid(2, m[0])]
     out += [(3, m.start(), m.end()) for m in _PHONE.finditer(text) if valid(3, m[0])]
     return out
@@ -237,9 +243,9 @@ def redact(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
             out.append(value)
         return pa.array(out, pa.string())
 
-    name = unused_name(docs, "_spans")
+    name, covered = unused_name(docs, "_spans"), unused_name(docs, "_covered")
     found = find_personal_data(docs.select(text, F.struct(*docs.columns).alias(name)), tagger, text)
-    return found.select(f"{name}.*", cover(text, "personal").alias("_covered")).withColumn(text, F.col("_covered")).drop("_covered")
+    return found.select(f"{name}.*", cover(text, "personal").alias(covered)).withColumn(text, F.col(covered)).drop(covered)
 
 
 def _joined(spans: Column) -> Column:

@@ -129,17 +129,17 @@ def apply_rules(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataF
     ``base_failed`` marks texts of under ten words and texts of which more than a fifth is
     repeated five-word windows. A null text is one without words and fails.
     """
-    name = unused_name(docs, "_counts")
+    name, rule = unused_name(docs, "_counts"), unused_name(docs, "_rule")
     counted = docs.withColumn(name, text_counts(F.col(text)))
     c = F.col(name)
     failed = (c.n_words < MIN_WORDS) | (100 * c.n_repeat_words > MAX_REPEATED_PERCENT * c.n_words)
     return (
         counted.withColumns({
             **{k: c[k] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},
-            "base_failed": failed, "rule": verdict(rules, shares(c)),
+            "base_failed": failed, rule: verdict(rules, shares(c)),
         })
-        .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
-        .drop(name)
+        .withColumns({"kept": ~F.col("base_failed") & (F.col(rule) == 0), "rule": F.col(rule)})
+        .drop(name, rule)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 SPAN_SECONDS = 90 * 86_400
 #: Parts into which the captures of one key are dealt; a list's entries are copied to each.
 PARTS = 8
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
+_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\[]+)(?::[0-9]*)?([^?#]*)"
 
 
 def _span(at: Column) -> Column:
@@ -29,7 +29,7 @@ def url_keys(url: Column) -> Column:
     address without a host gives nothing.
     """
     host = F.rtrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
-    labels = F.split(host, r"\.")
+    labels = F.when(host.startswith("["), F.array(host)).otherwise(F.split(host, r"\."))
     folders = F.filter(F.split(F.regexp_extract(url, _URL, 2), "/"), lambda x: x != "")
     n = F.greatest(F.size(labels) - 1, F.lit(1))
     domains = F.transform(F.sequence(F.lit(1), n), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
