@@ -3,7 +3,7 @@
 The merge table and the words live in DuckDB inside each Spark task. A recursive query joins
 the token positions of every new word with the merge table and contracts the leftmost pair of
 lowest rank, until no pair of any word can merge. Decoding joins token positions with the
-vocabulary and puts the bytes together in order. Words a task has met before are not merged again.
+vocabulary and puts the bytes together in order. Pieces a task has met before are not merged again.
 """
 
 from __future__ import annotations
@@ -65,16 +65,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes words and decodes ids by queries against one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: str = "250MB", room: float = 1.0):
+    def __init__(self, ranks: dict[bytes, int], room: float = 1.0):
         self.ranks = ranks
-        #: Share of the usual number of pieces that is remembered.
+        #: Share of the usual number of pieces that is remembered, and that a query gets at a time.
         self.room = room
+        self.together = int(50_000 * room)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
         self.pieces: dict[str, str] = {}
         self.decoded: dict[str, bytes] = {}
         #: One thread, so that rows reach an aggregate in the order of the subquery below it.
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": memory})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         pairs = [
             ((ranks[t[:k]] << 32) | ranks[t[k:]], r)
             for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
@@ -102,8 +103,8 @@ class Codec:
                 self.pieces[piece] = str(rank)
             else:
                 todo.append((piece, raw))
-        for k in range(0, len(todo), 50_000):
-            part = todo[k : k + 50_000]
+        for k in range(0, len(todo), self.together):
+            part = todo[k : k + self.together]
             self.pieces.update(zip([p for p, _ in part], self.merge([raw for _, raw in part]), strict=True))
 
     def encode(self, texts: list[str]) -> list[list[str]]:
@@ -123,8 +124,8 @@ class Codec:
         if len(self.decoded) > self.room * MOST_PIECES:
             self.decoded.clear()
         new = list(set().union(*texts).difference(self.decoded))
-        for k in range(0, len(new), 50_000):
-            self._decode_new(new[k : k + 50_000])
+        for k in range(0, len(new), self.together):
+            self._decode_new(new[k : k + self.together])
         return [b"".join(map(self.decoded.__getitem__, parts)) for parts in texts]
 
     def _decode_new(self, parts: list[str]) -> None:
@@ -175,17 +176,19 @@ def decode(ids: DataFrame, ranks_path: str, column: str = "ids") -> DataFrame:
 def encode_exactly(docs: DataFrame, ranks_path: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs``, ``ids``, and ``exact``: whether decoding them gives the text back.
 
-    Both are made in one pass, a few megabytes of text at a time, and handed on before the next are
-    read. The codec remembers fewer words than usual, since the ids take room too. A null text has no ids.
+    Both are made in one pass, a megabyte of text at a time, and handed on before the next is
+    read. The codec remembers fewer pieces than usual, since the ids take room too. A null text has no ids.
     """
     name = unused_name(docs, "_text")
     given = docs.select(*keep, F.col(text).alias(name))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks_path, room=0.2)
+        # Workers may still hold memory that earlier stages have freed.
+        pa.default_memory_pool().release_unused()
+        own = codec(ranks_path, room=0.1)
         for batch in batches:
             done = 0
-            for part in slices(batch.column(len(keep)), BATCH_BYTES):
+            for part in slices(batch.column(len(keep))):
                 texts = [t or "" for t in part.to_pylist()]
                 made = own.encode(texts)
                 exact = [t.encode() == raw for t, raw in zip(texts, own.decode(made), strict=True)]
