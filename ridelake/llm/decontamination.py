@@ -1,8 +1,9 @@
 """Finds passages of benchmark items in training documents, also edited or paraphrased ones.
 
-Runs of four words of an item are its seeds, however common they are. Passages of documents
-around seeds are joined with the items that hold them, and a local alignment of words scores
-every such pair. Equal passages are aligned once, whatever the number of their documents.
+A seed is two pairs of adjacent words that stand close to one another, whatever lies between them.
+Four words in this order are rare in other texts, and they outlast edits that leave no long run whole.
+Passages of documents around seeds are joined with the items that hold them, and a local alignment of
+words scores every such pair. Equal passages are aligned once, whatever the number of their documents.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import once, read, slices, written
-from ridelake.llm.textblock import ALNUM, TextBlock, windows
+from ridelake.llm.textblock import ALNUM, BASE, TextBlock, mix
 
-SEED_WORDS = 4
+#: Most words from the first pair of a seed to its second. Whatever words are exchanged, missing or added, an
+#: alignment that reaches half the best score of an item of 11 words or more holds two pairs this close in both texts.
+SEED_REACH = 7
 #: Bits of the table that sifts runs of words; of one size whatever the number of items.
 TABLE_BITS = 24
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
@@ -57,8 +60,26 @@ def score_limit(item: np.ndarray, passage: np.ndarray) -> int:
     return int((sums - np.minimum.accumulate(sums)).max())
 
 
-def _slots(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def seed_block(words: np.ndarray, text_no: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The seeds of a run of texts and the word at which each begins, for one distance of the pairs after the other."""
+    pairs = mix(words[:-1] * np.uint64(BASE) + words[1:])
+    for apart in range(2, SEED_REACH + 1):
+        n = max(0, len(pairs) - apart)
+        at = np.flatnonzero(text_no[:n] == text_no[apart + 1 : apart + 1 + n])
+        yield mix(pairs[at] * np.uint64(BASE) + pairs[at + apart]), at
+
+
+def _slots(seeds: np.ndarray) -> list[np.ndarray]:
+    """Three places of each seed in the table; all are set for a seed of an item."""
+    return [((seeds >> np.uint64(k)) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64) for k in (64 - TABLE_BITS, 20, 0)]
+
+
+def _known(seeds: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Positions of the seeds that the table may hold."""
+    at = np.arange(len(seeds))
+    for k in range(3):
+        at = at[bits[_slots(seeds[at])[k]]]
+    return at
 
 
 def sieve(seeds: DataFrame) -> np.ndarray:
@@ -67,7 +88,8 @@ def sieve(seeds: DataFrame) -> np.ndarray:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << TABLE_BITS, bool)
         for batch in batches:
-            table[_slots(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))] = True
+            for places in _slots(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)):
+                table[places] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(table).tobytes()], pa.binary())], names=["bits"])
 
     rows = seeds.select("seed").coalesce(4).mapInArrow(mark, "bits binary").collect()
@@ -83,7 +105,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
             rows = []
             for at in range(batch.num_rows):
                 words, text_no, _ = word_block(batch.column("text").slice(at, 1))
-                seeds, _ = windows(words, text_no, SEED_WORDS)
+                seeds = np.concatenate([x for x, _ in seed_block(words, text_no)])
                 rows.append((words.tobytes(), len(words), np.unique(seeds).view(np.int64)))
             words, sizes, seeds = list(zip(*rows, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
@@ -98,7 +120,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
 def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
     """Stretches of documents around seeds: ``doc_id``, ``first`` word, ``words``, ``seeds``.
 
-    A stretch begins ``reach`` words before its first seed and ends as many after its last;
+    A stretch begins ``reach`` words before its first seed and ends as many after the beginning of its last;
     stretches that touch are one.
     """
 
@@ -108,16 +130,17 @@ def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
             ids, rows, done = batch.column("doc_id").to_pylist(), [], 0
             for texts in slices(batch.column("text")):
                 words, text_no, n = word_block(texts)
-                seeds, at = windows(words, text_no, SEED_WORDS)
-                hit = bits[_slots(seeds)]
-                seeds, at = seeds[hit], at[hit]
+                found = [(seeds[hit], at[hit]) for seeds, at in seed_block(words, text_no) for hit in [_known(seeds, bits)]]
+                seeds, at = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.argsort(at, kind="stable")
+                seeds, at = seeds[order], at[order]
                 begins = np.searchsorted(text_no, np.arange(n + 1))
                 apart = np.flatnonzero((np.diff(at) > 2 * reach) | (np.diff(text_no[at]) > 0)) + 1
                 for own, places in zip(np.split(seeds, apart), np.split(at, apart), strict=True):
                     if len(places):
                         text = int(text_no[places[0]])
                         a = max(int(places[0]) - reach, int(begins[text]))
-                        b = min(int(places[-1]) + SEED_WORDS + reach, int(begins[text + 1]))
+                        b = min(int(places[-1]) + reach, int(begins[text + 1]))
                         rows.append((ids[done + text], a - int(begins[text]), words[a:b].tobytes(), np.unique(own).view(np.int64)))
                 done += n
             columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
@@ -135,10 +158,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, least_score: float = L
 
     ``score`` is the share of the best possible alignment, ``end_word`` the word of the document
     at which the alignment ends. Items of under four words and null texts match nothing. A
-    repeated id counts once, with its best score.
+    repeated id counts once, with its best score. No document that reaches half of the best score is
+    missed, but for items of 4 to 10 words that are edited in most places.
     """
     items = written(item_seeds(items), "items")
-    reach = items.agg(F.max("n_words")).first()[0] or 0
+    longest = items.agg(F.max("n_words")).first()[0] or 0
+    # Every word that a passage has more than the item costs one, so an alignment has no more words than this.
+    reach = longest + int((1 - least_score) * longest)
     seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     found = passages(docs, sieve(seeds), reach).withColumn("passage", F.unhex(F.md5("words")))
     found = written(found, "passages")
