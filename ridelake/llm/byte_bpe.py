@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import read, slices, unused_name
+from ridelake.llm.common import read, release_memory, slices, unused_name
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: The split pattern of the rank files.
@@ -184,7 +184,7 @@ def encode_exactly(docs: DataFrame, ranks_path: str, keep: list[str], text: str
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers may still hold memory that earlier stages have freed.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         own = codec(ranks_path, room=0.1)
         for batch in batches:
             done = 0

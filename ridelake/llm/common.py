@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -60,8 +61,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers live on from one job to the next, and keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
-    """Cut an Arrow column of texts into runs of about ``most_bytes``; a longer text stands alone."""
+    """Cut an Arrow column of texts into runs of about ``most_bytes``; a longer text stands alone.
+
+    What the runs took is given back after the last one.
+    """
     if not len(texts):
         return
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -70,3 +81,4 @@ def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     edges = [0, *cuts.tolist(), len(texts)]
     for a, b in zip(edges, edges[1:], strict=False):
         yield texts.slice(a, b - a)
+    release_memory()

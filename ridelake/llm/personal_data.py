@@ -149,10 +149,12 @@ def labelled_windows(texts: list[str], count: int, seed: int = 11) -> tuple[np.n
 
 def fit_tagger(docs: DataFrame, text: str = "text") -> Tagger:
     """Train on spans put into texts of at most ``SAMPLE_DOCS`` documents, those of least hash."""
-    piece = F.substring(F.regexp_replace(F.col(text), "[0-9@]", " "), 1, 2_000).alias("piece")
+    piece = F.regexp_replace(F.col(text), "[0-9@]", " ")
     rows = docs.where(F.length(text) > 0).select(F.xxhash64("doc_id").alias("h"), F.col("doc_id"), F.substring(text, 1, 2_000).alias(text))
-    few = rows.orderBy("h", "doc_id").limit(SAMPLE_DOCS).select(piece).collect()
-    chars, tags = labelled_windows([x.piece for x in few], SAMPLE_WINDOWS)
+    # Ids are chosen first, so that no task sends more texts than the sample holds.
+    ids = rows.where(F.col("doc_id").isNotNull()).select("h", "doc_id").distinct().orderBy("h", "doc_id").limit(SAMPLE_DOCS)
+    few = rows.join(F.broadcast(ids), ["h", "doc_id"]).groupBy("h", "doc_id").agg(F.min(piece).alias("piece")).collect()
+    chars, tags = labelled_windows([x.piece for x in sorted(few)], SAMPLE_WINDOWS)
     return train(chars, tags, 129, 2 * len(KINDS) + 1)
 
 

@@ -6,6 +6,8 @@ tells credentials of one owner from examples that are copied about.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,20 @@ MORE_KINDS = (
 )
 #: A value that this many owners hold is an example.
 EXAMPLE_OWNERS = 3
+#: Matches placed one after the other; the blocks of a text are then shifted as a whole.
+BLOCK = 100
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def matches(text: Column, number: int, kind: str, pattern: str, least: int, group: int) -> Column:
     """Array of (start, number, kind, end, value) of the matches of ``pattern``, in code points.
 
     What lies between matches gives their places. It is looked up only in texts with a match.
+    ``value`` is a digest, so that no credential is stored where the result is.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -48,13 +58,22 @@ def matches(text: Column, number: int, kind: str, pattern: str, least: int, grou
     def value(x: Column) -> Column:
         return F.regexp_extract(x["match"], pattern, group) if group else x["match"]
 
-    placed = F.aggregate(each, begin, place, lambda s: s["out"])
+    def shifted(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda s, b: F.concat(s, F.array(F.element_at(s, -1) + b["at"])))
+        return _bound(begins, lambda at: F.flatten(F.transform(blocks, lambda b, k: F.transform(b["out"], lambda x: F.struct(
+            (x["start"] + at[k]).alias("start"), (x["end"] + at[k]).alias("end"), x["match"].alias("match")
+        )))))
+
+    blocks = _bound(each, lambda e: F.transform(
+        F.sequence(F.lit(1), F.size(e), F.lit(BLOCK)), lambda k: F.aggregate(F.slice(e, k, BLOCK), begin, place)
+    ))
+    placed = _bound(blocks, shifted)
     kept = F.filter(placed, lambda x: F.length(value(x)) >= least)
     out = F.transform(kept, lambda x: F.struct(
-        x["start"].alias("start"), F.lit(number).alias("number"), F.lit(kind).alias("kind"), x["end"].alias("end"), value(x).alias("value")
+        x["start"].alias("start"), F.lit(number).alias("number"), F.lit(kind).alias("kind"), x["end"].alias("end"), F.unhex(F.sha2(value(x), 256)).alias("value")
     ))
     return F.when(text.rlike(pattern), out).otherwise(
-        F.array().cast("array<struct<start:int,number:int,kind:string,end:int,value:string>>")
+        F.array().cast("array<struct<start:int,number:int,kind:string,end:int,value:binary>>")
     )
 
 
@@ -66,10 +85,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ownership(found: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """How many distinct repositories and owners hold each ``value`` (by its digest)."""
+    """How many distinct repositories and owners hold each ``value``."""
     values = found.select(
-        F.explode("secrets.value").alias("value"), repository.cast("string").alias("repository"), owner.cast("string").alias("owner")
-    ).select(F.unhex(F.sha2("value", 256)).alias("value"), F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"))
+        F.explode("secrets.value").alias("value"), F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
+    )
     by_owner = values.distinct().groupBy("value", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
 
@@ -77,7 +97,7 @@ def ownership(found: DataFrame, repository: Column, owner: Column) -> DataFrame:
 def live_secrets(found: DataFrame, repository: Column, owner: Column, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``doc_id``, ``n_live`` and ``n_examples`` of the documents that hold secrets."""
     counts = ownership(found, repository, owner)
-    held = found.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", F.unhex(F.sha2("s.value", 256)).alias("value"))
+    held = found.select("doc_id", F.explode("secrets.value").alias("value"))
     example = F.col("owners") >= example_owners
     return held.join(counts, "value").groupBy("doc_id").agg(
         F.count_if(~example).alias("n_live"), F.count_if(example).alias("n_examples")

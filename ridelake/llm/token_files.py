@@ -34,7 +34,7 @@ MOST_WORDS = 700_000
 #: Byte-level vocabularies write the bytes that aren't printable in Latin-1 as characters from U+0100 on.
 _UNPRINTED = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
 BYTE_LETTERS = {b: 0x100 + k for k, b in enumerate(_UNPRINTED)}
-SHARDS_TYPE = "part int, name string, n_docs bigint, n_ids bigint, least bigint, most bigint"
+SHARDS_TYPE = "part int, name string, n_docs bigint, n_ids bigint, least bigint, most bigint, width bigint"
 
 
 def _files(path: str) -> tuple[fs.FileSystem, str]:
@@ -55,7 +55,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.width = np.dtype("<u2" if max(self.tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {"": b""}
         self.plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
         self.marks = {m: self._whole([m])[0] for m in ("", ".", ",")}
@@ -185,8 +185,8 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = EN
         ids = np.concatenate(keys)
         with files.open_output_stream(f"{root}/{name}.index.npz") as index:
             index.write(Shard.build(ids, np.cumsum(sizes[1:])).save())
-        row = {"part": part, "name": name, "n_docs": len(ids), "n_ids": sum(sizes), "least": int(ids[0]), "most": int(ids[-1])}
-        yield pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("name", pa.string()), *((c, pa.int64()) for c in ("n_docs", "n_ids", "least", "most"))]))
+        row = {"part": part, "name": name, "n_docs": len(ids), "n_ids": sum(sizes), "least": int(ids[0]), "most": int(ids[-1]), "width": own.width.itemsize}
+        yield pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("name", pa.string()), *((c, pa.int64()) for c in ("n_docs", "n_ids", "least", "most", "width"))]))
 
     files, root = _files(folder)
     files.create_dir(root, recursive=True)
@@ -201,14 +201,16 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, end_id: int = EN
 class TokenStore:
     """Reads a store. The list of shards, a row for each file, is held in memory."""
 
-    def __init__(self, spark: SparkSession, folder: str, width: str = "<u2"):
-        self.folder, self.width = folder, np.dtype(width)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         self.shards = spark.read.schema(SHARDS_TYPE).parquet(f"{folder}/shards").orderBy("least", "part").collect()
+        self.width = np.dtype(f"<u{self.shards[0].width if self.shards else 2}")
+        self.most = np.array([s.most for s in self.shards], np.int64)
         self.loaded: dict[str, Shard] = {}
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids of one document, or None: one index look-up and one read at an offset."""
-        at = int(np.searchsorted([s.most for s in self.shards], key))
+        at = int(np.searchsorted(self.most, key))
         if at == len(self.shards):
             return None
         files, root = _files(self.folder)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from ridelake.llm import personal_data, quality_rules, url_filter
+import hashlib
+import json
+import os
+import re
+
+from tokenizers import Tokenizer
+
+from ridelake.llm import personal_data, quality_rules, secrets, token_files, url_filter
 
 
 def test_long_runs_of_digits_are_no_addresses():
@@ -27,3 +34,30 @@ def test_hosts_in_square_brackets(spark):
     urls = ["http://[2001:db8::1]/x", "https://u@[::ffff:1.2.3.4]:80", "http://a.b.com:80/x"]
     got = spark.createDataFrame([(u,) for u in urls], "u string").select(url_filter.url_keys(url_filter.F.col("u"))).collect()
     assert [r[0] for r in got] == [["[2001:db8::1]", "[2001:db8::1]/x"], ["[::ffff:1.2.3.4]"], ["a.b.com", "b.com", "a.b.com/x"]]
+
+
+def test_places_of_thousands_of_secrets(spark):
+    """The credentials are made up for the test."""
+    text = "".join(f"é token={'q' * (k % 9)}{k:06d} " for k in range(5_000))
+    want = [(m.start(), m.end(), hashlib.sha256(m.group(1).encode()).digest()) for m in re.finditer(r"token=(\w+)", text)]
+    got = secrets.find_secrets(spark.createDataFrame([(text,), (None,), ("",)], "text string")).collect()
+    assert [(s.start, s.end, bytes(s.value)) for s in got[0].secrets] == want
+    assert [r.secrets for r in got[1:]] == [[], []]
+
+
+def test_token_stores_know_the_width_of_their_ids(spark, scratch):
+    """The vocabulary has made-up entries before its own, so that ids need more than two bytes."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8") as file:
+        given = json.load(file)
+    added = {x["id"] for x in given["added_tokens"]}
+    own = given["model"]["vocab"]
+    given["model"]["vocab"] = {t: k if k in added else k + 70_000 for t, k in own.items()} | {f"made up {k}": k + 60_000 for k in range(10_000)}
+    path = f"{scratch}/wide.json"
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(given, file)
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id bigint, text string")
+    token_files.write_tokens(docs, path, f"{scratch}/store")
+    store = token_files.TokenStore(spark, f"{scratch}/store")
+    want = Tokenizer.from_file(path).encode("one two", add_special_tokens=False).ids
+    assert store.get(1).tolist() == [*want, token_files.END_ID] and max(want) > 1 << 16
+    assert store.get(2).tolist() == [token_files.END_ID]
