@@ -159,6 +159,18 @@ def test_sketches_reach_texts_with_four_fifths_of_their_words_in_common():
     assert (left == right).any(axis=1).all()
 
 
+def test_texts_with_four_fifths_of_their_runs_in_common_share_many_sketches():
+    """A changed stretch costs the most short runs, changes all over the text the fewest."""
+    r, pairs = random.Random(5), []
+    for k in range(400):
+        words = [f"w{r.randrange(5000)}" for _ in range(200)]
+        start = r.randrange(165)
+        changed = set(range(start, start + 36)) if k % 2 else set(range(12, 200, 25))
+        pairs.append((" ".join(words), " ".join(f"other{n}" if n in changed else w for n, w in enumerate(words))))
+    left, right = (near_duplicates.sketch_block(pa.array(side))[0] for side in zip(*pairs, strict=True))
+    assert (left == right).sum(axis=1).min() >= near_duplicates.CROWDED
+
+
 def test_banded_alignment_equals_the_full_table():
     r = random.Random(1)
     for _ in range(500):
