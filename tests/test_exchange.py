@@ -39,6 +39,20 @@ def test_stored_workouts_are_exported_whole(spark, folder):
     assert export.gpx_export(spark, data).count() == spark.read.parquet(f"{data}/training.parquet").count()
 
 
+def test_files_read_back_are_parsed_once(spark, sf0001, monkeypatch):
+    plans, compare = [], export.differing_workouts
+
+    def watched(written, points):
+        found = compare(written, points)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(export, "differing_workouts", watched)
+    got = export.gpx_export(spark, sf0001)
+    plans.append(got._jdf.queryExecution().optimizedPlan().toString())
+    assert len(plans) == 2 and not any("from_xml" in plan for plan in plans)
+
+
 def test_legacy_points_are_numbered_and_imported_once(spark, scratch):
     headers = spark.createDataFrame([header("a", "x"), header("b", "y")], TRAINING)
     t1 = T0 + dt.timedelta(seconds=1)
