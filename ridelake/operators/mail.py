@@ -30,8 +30,15 @@ PART_SCHEMA = T.StructType(
 )
 
 
-def _mime_walker(keep: tuple[str, ...] = ()):
-    """Build the per-partition MIME walk; text columns in ``keep`` go with every part.
+#: Bytes of parts that a task gathers before it hands them on.
+PARTS_TOGETHER = 1 << 22
+
+
+def _mime_walker(from_value: str | None = None, most_bytes: int = PARTS_TOGETHER):
+    """Build the per-partition MIME walk. With ``from_value``, the column of From values, every part
+    gets its sender as ``owner``, and messages without one are passed over.
+
+    Messages are read one at a time, and their parts handed on once they hold ``most_bytes``.
 
     The function is created here (not at module level) so that it travels to
     the Python workers by value and needs no import of this package there.
@@ -95,16 +102,18 @@ def _mime_walker(keep: tuple[str, ...] = ()):
                 ("filename", pa.string()),
                 ("n_bytes", pa.int64()),
                 ("content", pa.binary()),
-                *[(c, pa.string()) for c in keep],
+                *([("owner", pa.string())] if from_value else []),
             ]
         )
         for batch in batches:
-            cols = {k: [] for k in schema.names}
-            uids = batch.column("uid").to_pylist()
-            times = batch.column("received_at").to_pylist()
-            raws = batch.column("raw").to_pylist()
-            kept = {c: batch.column(c).to_pylist() for c in keep}
-            for i, raw in enumerate(raws):
+            cols, held = {k: [] for k in schema.names}, 0
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                raw = row["raw"]
+                if from_value:
+                    row["owner"] = None if row[from_value] is None else bare_address(row[from_value])
+                    if row["owner"] is None:
+                        continue
                 msg = email.message_from_bytes(raw or b"", policy=email.policy.compat32)
                 for part_no, (part, body) in enumerate(with_bodies(msg, raw)):
                     multipart = part.get_content_maintype().lower() == "multipart"
@@ -114,8 +123,6 @@ def _mime_walker(keep: tuple[str, ...] = ()):
                         payload = body if body is not None else b"".join(inner.as_bytes() for inner in part.get_payload())
                     else:
                         payload = part.get_payload(decode=True) or b""
-                    cols["uid"].append(uids[i])
-                    cols["received_at"].append(times[i])
                     cols["part_no"].append(part_no)
                     cols["maintype"].append(part.get_content_maintype().lower())
                     disposition = part.get_content_disposition()
@@ -123,20 +130,25 @@ def _mime_walker(keep: tuple[str, ...] = ()):
                     cols["filename"].append(filename_of(part))
                     cols["n_bytes"].append(None if multipart else len(payload))
                     cols["content"].append(payload)
-                    for c in keep:
-                        cols[c].append(kept[c][i])
+                    for c in ("uid", "received_at", *(["owner"] if from_value else [])):
+                        cols[c].append(row[c])
+                    held += len(payload or b"")
+                    if held >= most_bytes:
+                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                        cols, held = {k: [] for k in schema.names}, 0
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return walk
 
 
-def explode_parts(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def explode_parts(messages: DataFrame, from_value: str | None = None) -> DataFrame:
     """One row per MIME part of every message (``uid``, ``received_at``, ``raw`` in).
 
-    ``keep`` names text columns of the messages that every part carries along.
+    ``from_value`` names a column with the messages' From values: parts then have their sender as
+    ``owner``, and messages without a sender are left out.
     """
-    schema = T.StructType([*PART_SCHEMA, *[T.StructField(c, T.StringType()) for c in keep]])
-    return messages.select("uid", "received_at", "raw", *keep).mapInArrow(_mime_walker(keep), schema)
+    given, found = ([from_value], [T.StructField("owner", T.StringType())]) if from_value else ([], [])
+    return messages.select("uid", "received_at", "raw", *given).mapInArrow(_mime_walker(from_value), T.StructType([*PART_SCHEMA, *found]))
 
 
 def from_header(raw: Column) -> Column:
@@ -193,9 +205,9 @@ def messages_with_sender(messages: DataFrame) -> DataFrame:
 def candidate_attachments(messages: DataFrame) -> DataFrame:
     """Attachment parts of messages with a sender: non-multipart, with a disposition
     and a file name. Columns: owner, filename, uid, part_no, received_at, content."""
-    m = messages_with_sender(messages).where(F.col("reason").isNull()).withColumn("owner", F.col("sender"))
+    # The walk tells the sender as well, so a task needs one Python worker and not two.
     return (
-        explode_parts(m, keep=("owner",))
+        explode_parts(messages.withColumn("from_header", from_header(F.col("raw"))), "from_header")
         .where((F.col("maintype") != "multipart") & F.col("disposition").isNotNull() & (F.col("filename") != ""))
         .select("owner", "filename", "uid", "part_no", "received_at", "content")
     )
