@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import geodesic_m
@@ -59,14 +59,19 @@ def fastest_stretches(
     rows = _blocks(running_distance(points, block_size), reach, max(block_m, reach))
     # Times grow with the distance, so the greatest time among the starts far enough back is the latest start.
     back = Window.partitionBy(*SEGMENT_KEYS, "block").orderBy("m")
-    starts = [
-        F.struct(F.lit(d).alias("distance_km"), F.max("us").over(back.rangeBetween(Window.unboundedPreceding, -1000 * d)).alias("start"))
-        for d in distances_km
-    ]
-    found = rows.select("training_id", "us", "own", F.array(*starts).alias("starts")).where("own")
-    found = found.select("training_id", "us", F.inline("starts")).where(F.col("start").isNotNull())
-    best = found.groupBy("training_id", "distance_km").agg(F.min(F.struct((F.col("us") - F.col("start")).alias("us"), "start")).alias("best"))
-    return best.select("training_id", "distance_km", (F.col("best.us") / 1e6).alias("seconds"), F.timestamp_micros("best.start").alias("start_t"))
+    starts = {d: F.max("us").over(back.rangeBetween(Window.unboundedPreceding, -1000 * d)) for d in distances_km}
+    found = rows.select("training_id", "us", "own", *[start.alias(f"start_{d}") for d, start in starts.items()]).where("own")
+
+    # The least time and its earliest start are plain numbers, so no task sorts the points again to find them.
+    def best(d: int) -> list[Column]:
+        start, time = F.col(f"start_{d}"), F.col("us") - F.col(f"start_{d}")
+        order = time.cast("decimal(38,0)") * F.lit(10**18).cast("decimal(19,0)") + start
+        return [F.min(time).alias(f"us_{d}"), F.min_by(start, order).alias(f"start_{d}")]
+
+    per_workout = found.groupBy("training_id").agg(*[column for d in distances_km for column in best(d)])
+    each = [F.struct(F.lit(d).alias("distance_km"), F.col(f"us_{d}").alias("us"), F.col(f"start_{d}").alias("start")) for d in distances_km]
+    found = per_workout.select("training_id", F.inline(F.array(*each))).where(F.col("start").isNotNull())
+    return found.select("training_id", "distance_km", (F.col("us") / 1e6).alias("seconds"), F.timestamp_micros("start").alias("start_t"))
 
 
 def best_efforts(points: DataFrame, headers: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -80,6 +81,16 @@ def test_fastest_stretches_equal_trying_every_start(spark, block_m):
     assert {k: got[k] for k in best} == {k: v[0] for k, v in best.items()} and best
 
 
+def test_best_stretch_is_found_without_sorting_again(spark):
+    # Made up: an even ride along the equator, where many stretches take the least time, the first of them from the start.
+    rows = [("w", 0, 0, n, dt.datetime(1969, 12, 31, 23, 59) + dt.timedelta(seconds=10 * n), 0.0, n / 1000) for n in range(40)]
+    points = spark.createDataFrame(rows, "training_id string, track_no int, segment_no int, point_no int, t timestamp, lat double, lon double")
+    found = efforts.fastest_stretches(points, distances_km=(1, 3))
+    assert {tuple(r) for r in found.collect()} == {("w", 1, 90.0, rows[0][4]), ("w", 3, 270.0, rows[0][4])}
+    after_windows = found._jdf.queryExecution().sparkPlan().toString().split("Window")[0]
+    assert "HashAggregate" in after_windows and "SortAggregate" not in after_windows
+
+
 def test_owner_ranks_share_equal_times(spark, sf0001):
     rows = discovery.best_efforts(spark, sf0001).collect()
     for r in rows:
