@@ -69,6 +69,12 @@ def test_crowded_keys_are_split_without_changing_the_rows(spark, monkeypatch):
     assert sorted(tuple(r) for r in cx.path_crossings(points).collect()) == want and want
 
 
+def test_a_folder_of_a_run_is_written_by_one_task(spark, scratch):
+    table = RunTable(spark, f"{scratch}/t", "n bigint, day bigint", partition_by="day")
+    table.write(0, spark.range(400).repartition(8).selectExpr("id n", "id % 5 day"))
+    assert len(set(table.read().inputFiles())) == 5 and table.read().distinct().count() == 400
+
+
 def test_runs_of_one_length_are_merged(spark, scratch):
     table = RunTable(spark, f"{scratch}/t", "n int")
     for k in range(11):
