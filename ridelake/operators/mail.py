@@ -136,6 +136,8 @@ def _mime_walker(from_value: str | None = None, most_bytes: int = PARTS_TOGETHER
                     if held >= most_bytes:
                         yield pa.RecordBatch.from_pydict(cols, schema=schema)
                         cols, held = {k: [] for k in schema.names}, 0
+            # The messages are let go before the next ones are read.
+            del batch
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return walk
@@ -186,7 +188,8 @@ def sender(from_value: Column) -> Column:
     def address(values: pa.Array) -> pa.Array:
         return pa.array([None if v is None else bare_address(v) for v in values.to_pylist()], pa.string())
 
-    return address(from_value)
+    # Else a filter on the sender would read it a second time, in a Python worker of its own.
+    return address.asNondeterministic()(from_value)
 
 
 def messages_with_sender(messages: DataFrame) -> DataFrame:

@@ -32,3 +32,10 @@ def test_parts_are_handed_on_in_small_batches():
     assert max(batch.num_rows for batch in batches) == 5
     rows = [row for batch in batches for row in batch.to_pylist()]
     assert [(row["uid"], row["owner"], row["content"]) for row in rows] == [(uid, "a@x.org", b"x" * 1000) for uid in range(0, 50, 2)]
+
+
+def test_senders_are_read_once_for_each_message(spark, sf001, capsys):
+    _, rejected = mail.stage_attachments(read_table(spark, sf001, "mail_messages"))
+    for found in (rejected, mail.mail_rejects(spark, sf001)):
+        found.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
