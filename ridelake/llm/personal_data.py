@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import read, slices, unused_name
+from ridelake.llm.common import once, read, slices
 from ridelake.llm.tagger import Tagger, train
 from ridelake.llm.textblock import TextBlock
 
@@ -204,50 +204,59 @@ def _spans(text: str, tags: np.ndarray) -> list[Span]:
     return out
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """``docs`` with ``personal``, spans in code points by kind and start; ``base`` marks the fixed formats.
+def all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[int, int, int, bool]]]:
+    """Per text (kind, start, end, whether of a fixed format) of each span, by kind and start.
 
     A span of the tagger is added where no fixed format was found. A null text has no spans.
     """
+    rows: list[list[tuple[int, int, int, bool]]] = [[] for _ in range(len(texts))]
+    where = np.flatnonzero(TextBlock(texts).count(TRIGGERS)).tolist()
+    given = [texts[k].as_py() for k in where]
+    for k, own, more in zip(where, map(base_spans, given), tagged_spans(given, tagger), strict=True):
+        added = [s for s in more if all(s[2] <= a or b <= s[1] for _, a, b in own)]
+        rows[k] = sorted([(*s, True) for s in own] + [(*s, False) for s in added])
+    return rows
+
+
+def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
+    """``docs`` with ``personal``, the spans of ``all_spans`` in code points; ``base`` marks the fixed formats."""
 
     @F.arrow_udf(SPANS_TYPE)
     def find(texts: pa.Array) -> pa.Array:
-        out: list[list[dict]] = []
-        for part in slices(texts):
-            rows: list[list[dict]] = [[] for _ in range(len(part))]
-            where = np.flatnonzero(TextBlock(part).count(TRIGGERS)).tolist()
-            given = [part[k].as_py() for k in where]
-            for k, own, more in zip(where, map(base_spans, given), tagged_spans(given, tagger), strict=True):
-                added = [s for s in more if all(s[2] <= a or b <= s[1] for _, a, b in own)]
-                spans = sorted([(*s, True) for s in own] + [(*s, False) for s in added])
-                rows[k] = [{"number": n, "kind": KINDS[n], "start": a, "end": b, "base": base} for n, a, b, base in spans]
-            out += rows
+        out = [
+            [{"number": n, "kind": KINDS[n], "start": a, "end": b, "base": base} for n, a, b, base in spans]
+            for part in slices(texts) for spans in all_spans(part, tagger)
+        ]
         kind = pa.struct([("number", pa.int32()), ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())])
         return pa.array(out, pa.list_(kind))
 
     return docs.withColumn("personal", find(F.col(text)))
 
 
+def covered(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
+    """The text with each span replaced by its kind; of overlapping ones the first gives the kind."""
+    last, parts = 0, []
+    for n, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if end > last:
+            parts += [text[last:start], f"[{KINDS[n]}]"] if start >= last else []
+            last = end
+    return "".join(parts) + text[last:]
+
+
 def redact(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
-    """``docs`` with every span of personal data in ``text`` replaced by its kind, as ``[email]``."""
+    """``docs`` with every span of personal data in ``text`` replaced by its kind, as ``[email]``.
+
+    Spans are found and covered in one step, so a task needs one Python worker and not two.
+    """
 
     @F.arrow_udf("string")
-    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cover(texts: pa.Array) -> pa.Array:
         out = []
-        for x, found in zip(texts, spans, strict=True):
-            value, last, parts = x.as_py(), 0, []
-            if found_here := found.as_py():
-                for s in sorted(found_here, key=lambda s: (s["start"], -s["end"])):
-                    if s["end"] > last:
-                        parts += [value[last : s["start"]], f"[{s['kind']}]"] if s["start"] >= last else []
-                        last = s["end"]
-                value = "".join(parts) + value[last:]
-            out.append(value)
+        for part in slices(texts):
+            out += [covered(x.as_py(), spans) if spans else x.as_py() for x, spans in zip(part, all_spans(part, tagger), strict=True)]
         return pa.array(out, pa.string())
 
-    name, covered = unused_name(docs, "_spans"), unused_name(docs, "_covered")
-    found = find_personal_data(docs.select(text, F.struct(*docs.columns).alias(name)), tagger, text)
-    return found.select(f"{name}.*", cover(text, "personal").alias(covered)).withColumn(text, F.col(covered)).drop(covered)
+    return docs.withColumn(text, once(cover)(F.col(text)))
 
 
 def _joined(spans: Column) -> Column:

@@ -25,6 +25,14 @@ def test_columns_of_any_name_survive_redaction(spark):
     assert [tuple(r) for r in got] == [(1, "from [ip]", "a", "b")]
 
 
+def test_redaction_is_one_python_step(spark, capsys):
+    docs = spark.createDataFrame([(1, "from 10.0.0.255 to ann@mail.example.com"), (2, None), (3, "")], "doc_id int, text string")
+    got = personal_data.redact(docs, personal_data.fit_tagger(docs))
+    got.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.text for r in got.orderBy("doc_id").collect()] == ["from [ip] to [email]", None, ""]
+
+
 def test_the_verdict_stands_before_the_rule(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     assert quality_rules.apply_rules(docs, []).columns[-3:] == ["base_failed", "kept", "rule"]
