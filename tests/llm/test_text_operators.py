@@ -149,6 +149,15 @@ def test_near_duplicates_are_found_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.class_id for r in got} == {k: k % 1000 for k, _ in texts}
 
 
+def test_only_runs_that_many_texts_share_are_counted(spark):
+    shared = prose(500, 30)
+    texts = [(f"{shared} {' '.join(f'{w}{k}' for w in prose(600 + k, 60).split())}",) for k in range(200)]
+    table = near_duplicates.run_table(spark.createDataFrame(texts, "text string"))
+    common = near_duplicates._slots(near_duplicates.run_block(pa.array([shared]), near_duplicates.RUN_WORDS)[0])
+    assert (table[common] >= 200).all()
+    assert np.count_nonzero(table) < 200
+
+
 def test_sketches_reach_texts_with_four_fifths_of_their_words_in_common():
     r, pairs = random.Random(4), []
     for _ in range(200):
